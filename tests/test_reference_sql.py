@@ -1,0 +1,60 @@
+"""Every job with a reference statement returns the same rows as DuckDB on that statement."""
+
+from __future__ import annotations
+
+import pytest
+
+from rateseries import entrypoints as ep
+from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, reports
+
+from tests.helpers import diff, rows_of_spark, rows_of_sql
+
+CASES = {
+    "daily_fx_load": (ep.daily_fx_load, loads.DAILY_FX_LOAD_SQL),
+    "daily_catchup_replay": (ep.daily_catchup_replay, loads.DAILY_CATCHUP_REPLAY_SQL),
+    "append_missing_keys": (ep.append_missing_keys, loads.APPEND_MISSING_KEYS_SQL),
+    "append_missing_dates": (ep.append_missing_dates, loads.APPEND_MISSING_DATES_SQL),
+    "combine_distinct_rates": (ep.combine_distinct_rates, loads.COMBINE_DISTINCT_RATES_SQL),
+    "merge_store_with_feed": (ep.merge_store_with_feed, loads.MERGE_STORE_WITH_FEED_SQL),
+    "add_sentinel_row": (ep.add_sentinel_row, loads.ADD_SENTINEL_ROW_SQL),
+    "dedup_latest_versions": (ep.dedup_latest_versions, maintenance.DEDUP_LATEST_VERSIONS_SQL),
+    "reload_and_keep_latest": (ep.reload_and_keep_latest, maintenance.RELOAD_AND_KEEP_LATEST_SQL),
+    "backfill_by_name": (ep.backfill_by_name, backfill.BACKFILL_BY_NAME_SQL),
+    "stage_backfill": (ep.stage_backfill, backfill.STAGE_BACKFILL_SQL),
+    "drop_denylisted_items": (ep.drop_denylisted_items, dimensions.DROP_DENYLISTED_ITEMS_SQL),
+    "store_coverage_by_series": (ep.store_coverage_by_series, audits.STORE_COVERAGE_BY_SERIES_SQL),
+    "item_date_bounds": (ep.item_date_bounds, audits.ITEM_DATE_BOUNDS_SQL),
+    "duplicate_version_audit": (ep.duplicate_version_audit, audits.DUPLICATE_VERSION_AUDIT_SQL),
+    "stale_pair_items": (ep.stale_pair_items, audits.STALE_PAIR_ITEMS_SQL),
+    "items_without_history": (ep.items_without_history, audits.ITEMS_WITHOUT_HISTORY_SQL),
+    "daily_load_reconciliation": (ep.daily_load_reconciliation, audits.DAILY_LOAD_RECONCILIATION_SQL),
+    "feed_repeated_quotes": (ep.feed_repeated_quotes, audits.FEED_REPEATED_QUOTES_SQL),
+    "feed_quality_by_currency": (ep.feed_quality_by_currency, audits.FEED_QUALITY_BY_CURRENCY_SQL),
+    "active_rates": (ep.active_rates, audits.ACTIVE_RATES_SQL),
+    "active_currency_count": (ep.active_currency_count, audits.ACTIVE_CURRENCY_COUNT_SQL),
+    "one_sided_pairs": (ep.one_sided_pairs, audits.ONE_SIDED_PAIRS_SQL),
+    "unmatched_currency_names": (ep.unmatched_currency_names, audits.UNMATCHED_CURRENCY_NAMES_SQL),
+    "unmatched_tickers": (ep.unmatched_tickers, audits.UNMATCHED_TICKERS_SQL),
+    "ticker_catalog": (ep.ticker_catalog, audits.TICKER_CATALOG_SQL),
+    "load_cursor": (ep.load_cursor, reports.LOAD_CURSOR_SQL),
+    "unpivot_pairs": (ep.unpivot_pairs, reports.UNPIVOT_PAIRS_SQL),
+    "series_history": (ep.series_history, reports.SERIES_HISTORY_SQL),
+    "strong_currency_quotes": (ep.strong_currency_quotes, reports.STRONG_CURRENCY_QUOTES_SQL),
+    "currency_map_export": (ep.currency_map_export, reports.CURRENCY_MAP_EXPORT_SQL),
+    "named_currencies": (ep.named_currencies, reports.NAMED_CURRENCIES_SQL),
+    "denylisted_currency_rows": (ep.denylisted_currency_rows, reports.DENYLISTED_CURRENCY_ROWS_SQL),
+    "raw_quote_ingest": (ep.raw_quote_ingest, ingest.RAW_QUOTE_INGEST_SQL),
+    "backfill_by_name_top_1000": (ep.backfill_by_name_top_1000, backfill.BACKFILL_BY_NAME_TOP_1000_SQL),
+}
+
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = CASES[name]
+    tables_dir = f"{data_root}/{folder}"
+    got = rows_of_spark(job(spark, tables_dir))
+    want = rows_of_sql(tables_dir, sql)
+    assert got == want, diff(got, want)
