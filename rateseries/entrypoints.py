@@ -23,7 +23,7 @@ from rateseries.config import PAIR_SERIES_ID
 def _appendable_store(spark: SparkSession, tables: Tables, job: str) -> ObservationStore:
     """The given observations plus a fresh partitioned folder this run appends to."""
     root = f"{new_run_dir(spark, job)}/indx_index_data"
-    return ObservationStore(root, (tables.location("indx_index_data"),)).initialize(spark)
+    return ObservationStore(root, (tables.location("indx_index_data"),))
 
 
 def _owned_store(spark: SparkSession, tables: Tables, job: str) -> ObservationStore:
@@ -140,7 +140,7 @@ def _seed(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
         INDX_GRANULARITY_ITEM,
         f"{new_run_dir(spark, job)}/indx_granularity_item",
         (t.location("indx_granularity_item"),),
-    ).initialize(spark)
+    )
     new_items = build(t.currencies(), table.read(spark))
     return dimensions.insert_items(table, new_items, spark)
 
@@ -304,6 +304,6 @@ def raw_quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse raw vendor lines into typed quotes; quarantine the lines that fail."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "raw_quote_ingest")
-    quotes = AppendOnlyTable(PARSED_QUOTES, f"{run}/fx_quotes").initialize(spark)
-    quarantine = AppendOnlyTable(QUARANTINE, f"{run}/fx_quarantine").initialize(spark)
+    quotes = AppendOnlyTable(PARSED_QUOTES, f"{run}/fx_quotes")
+    quarantine = AppendOnlyTable(QUARANTINE, f"{run}/fx_quarantine")
     return ingest.raw_quote_ingest(t.raw_feed(), quotes, quarantine)

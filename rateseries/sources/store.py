@@ -16,6 +16,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,16 @@ STORED_SCHEMA = T.StructType(INDX_INDEX_DATA.fields + [T.StructField("data_year"
 OBSERVATION_COLUMNS = INDX_INDEX_DATA.fieldNames()
 
 
+def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def with_data_year(rows: DataFrame) -> DataFrame:
     """Adds the year partition column derived from ``data_timestamp``."""
     return rows.withColumn("data_year", F.year("data_timestamp"))
@@ -49,16 +60,11 @@ class AppendOnlyTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         names = self.schema.fieldNames()
-        rows = spark.read.schema(self.schema).parquet(self.root).select(*names)
+        rows = _read_or_empty(spark, self.schema, self.root).select(*names)
         for path in self.sources:
             rows = rows.unionByName(spark.read.schema(self.schema).parquet(path).select(*names))
         return rows
 
-    def initialize(self, spark: SparkSession) -> AppendOnlyTable:
-        """Creates ``root`` as an empty table if it does not exist yet."""
-        spark.createDataFrame([], self.schema).write.mode("append").parquet(self.root)
-        return self
-
     def append(self, rows: DataFrame) -> None:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "append"
@@ -70,17 +76,9 @@ class ObservationStore:
     root: str
     sources: tuple[str, ...] = field(default_factory=tuple)
 
-    def initialize(self, spark: SparkSession) -> ObservationStore:
-        """Creates ``root`` as an empty partitioned table if it does not exist yet."""
-        empty = spark.createDataFrame([], STORED_SCHEMA)
-        empty.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.root)
-        return self
-
     def read_partitioned(self, spark: SparkSession) -> DataFrame:
         """Rows under ``root`` with the ``data_year`` partition column, for pruning by year."""
-        return spark.read.schema(STORED_SCHEMA).parquet(self.root).select(
-            *STORED_SCHEMA.fieldNames()
-        )
+        return _read_or_empty(spark, STORED_SCHEMA, self.root).select(*STORED_SCHEMA.fieldNames())
 
     def read(self, spark: SparkSession, index_ids: Sequence[int] | None = None) -> DataFrame:
         """All stored observations (five columns), optionally only some series.

@@ -100,7 +100,7 @@ def streaming_fx_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     run = new_run_dir(spark, "streaming_fx_load")
     store = ObservationStore(f"{run}/indx_index_data",
-                             (tables.location("indx_index_data"),)).initialize(spark)
+                             (tables.location("indx_index_data"),))
     output = f"{run}/stream_output"
     query = start_fx_load_stream(
         spark,
