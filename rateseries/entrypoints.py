@@ -307,3 +307,22 @@ def raw_quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     quotes = AppendOnlyTable(PARSED_QUOTES, f"{run}/fx_quotes")
     quarantine = AppendOnlyTable(QUARANTINE, f"{run}/fx_quarantine")
     return ingest.raw_quote_ingest(t.raw_feed(), quotes, quarantine)
+
+
+# ------------------------------------------------------------------- lookups
+
+
+def tagged_store_and_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pair rows and feed pair rows stacked, labelled "1" and "2"."""
+    t = Tables(spark, tables_dir)
+    return loads.tagged_store_and_feed(_pair_store_rows(t), _pair_rows(t))
+
+
+def feed_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest quote date of the feed."""
+    return audits.feed_date_bounds(Tables(spark, tables_dir).feed())
+
+
+def currency_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The currency-level item lookup of the daily load."""
+    return reports.currency_item_lookup(Tables(spark, tables_dir).items())

@@ -487,3 +487,20 @@ SELECT direction, granularity1 FROM t
 WHERE granularity1 IN (SELECT granularity1 FROM indx_granularity_item
                        WHERE granularity_level_id = 58)
 """
+
+
+def feed_date_bounds(feed: DataFrame) -> DataFrame:
+    """Earliest and latest quote date of the whole feed, and its number of quotes (one row).
+
+    Tells how deep the vendor's history goes before a first load or a backfill.
+    """
+    return feed.agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).cast("bigint").alias("n_quotes"),
+    )
+
+
+FEED_DATE_BOUNDS_SQL = """
+SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS n_quotes FROM fx_rates_usd
+"""

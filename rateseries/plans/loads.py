@@ -21,7 +21,7 @@ from rateseries.operators.cursor import resolve_cursor
 from rateseries.operators.joins import anti_join, broadcast_if_small, merge_suffixed
 from rateseries.operators.pairs import pair_observations
 from rateseries.operators.rows import insert_values
-from rateseries.operators.setops import union_distinct
+from rateseries.operators.setops import union_distinct, union_tagged
 from rateseries.plans.sql import PAIR_CURSOR_SQL, PAIR_OBSERVATIONS_SQL
 from rateseries.sources.store import ObservationStore
 
@@ -238,3 +238,20 @@ __all__ = [
     "merge_store_with_feed",
     "missing_keys",
 ]
+
+
+def tagged_store_and_feed(stored: DataFrame, incoming: DataFrame, tag: str = "source") -> DataFrame:
+    """Stored pair rows (labelled ``"1"``) stacked on feed pair rows (labelled ``"2"``).
+
+    Every row of both sides is kept, repeats included, so the two sources can be compared
+    row by row; the label column is named ``tag``.
+    """
+    return union_tagged(stored.select(*FACT_COLUMNS), incoming.select(*FACT_COLUMNS), tag=tag)
+
+
+TAGGED_STORE_AND_FEED_SQL = f"""
+SELECT index_id, granularity_item_id, data_timestamp, data_value, '1' AS source
+FROM indx_index_data WHERE index_id = 4884
+UNION ALL
+SELECT o.*, '2' FROM ({PAIR_OBSERVATIONS_SQL}) o
+"""

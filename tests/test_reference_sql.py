@@ -45,6 +45,10 @@ CASES = {
     "denylisted_currency_rows": (ep.denylisted_currency_rows, reports.DENYLISTED_CURRENCY_ROWS_SQL),
     "raw_quote_ingest": (ep.raw_quote_ingest, ingest.RAW_QUOTE_INGEST_SQL),
     "backfill_by_name_top_1000": (ep.backfill_by_name_top_1000, backfill.BACKFILL_BY_NAME_TOP_1000_SQL),
+    "tagged_store_and_feed": (ep.tagged_store_and_feed, loads.TAGGED_STORE_AND_FEED_SQL),
+    "feed_date_bounds": (ep.feed_date_bounds, audits.FEED_DATE_BOUNDS_SQL),
+    "currency_item_lookup": (ep.currency_item_lookup, reports.CURRENCY_ITEM_LOOKUP_SQL),
+    "store_partitioned_write": (ep.store_partitioned_write, maintenance.STORE_PARTITIONED_WRITE_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
