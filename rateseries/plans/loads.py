@@ -90,7 +90,7 @@ def daily_catchup_replay(
     ]
     cursor, stamps = start, []
     for day in dates:
-        cursor = resolve_cursor(store.read(spark, [index_id]), index_id, since=cursor)
+        cursor = resolve_cursor(store.read(spark, [index_id], since=cursor), index_id)
         window = feed.filter((F.col("date") > F.lit(cursor)) & (F.col("date") <= F.lit(day)))
         stamp = now()
         store.append(pair_observations(window, dim, index_id), stamp)

@@ -80,13 +80,21 @@ class ObservationStore:
         """Rows under ``root`` with the ``data_year`` partition column, for pruning by year."""
         return _read_or_empty(spark, STORED_SCHEMA, self.root).select(*STORED_SCHEMA.fieldNames())
 
-    def read(self, spark: SparkSession, index_ids: Sequence[int] | None = None) -> DataFrame:
-        """All stored observations (five columns), optionally only some series.
-
-        The series filter is applied to every part, so it prunes ``root``'s partitions and is
-        pushed into the scan of each source.
+    def read(
+        self,
+        spark: SparkSession,
+        index_ids: Sequence[int] | None = None,
+        since: dt.date | None = None,
+    ) -> DataFrame:
+        """All stored observations (five columns), optionally only some series or dates.
+
+        The series filter prunes ``root``'s partitions and is pushed into the scan of each
+        source; ``since`` keeps dates on or after it and also prunes older year partitions.
         """
-        parts = [self.read_partitioned(spark).select(*OBSERVATION_COLUMNS)]
+        own = self.read_partitioned(spark)
+        if since is not None:
+            own = own.filter(F.col("data_year") >= since.year)
+        parts = [own.select(*OBSERVATION_COLUMNS)]
         parts += [
             spark.read.schema(INDX_INDEX_DATA).parquet(path).select(*OBSERVATION_COLUMNS)
             for path in self.sources
@@ -96,6 +104,8 @@ class ObservationStore:
             rows = rows.unionByName(part)
         if index_ids is not None:
             rows = rows.filter(F.col("index_id").isin(list(index_ids)))
+        if since is not None:
+            rows = rows.filter(F.col("data_timestamp") >= F.lit(since))
         return rows
 
     def loaded_at(self, spark: SparkSession, load_time: dt.datetime, index_id: int,
