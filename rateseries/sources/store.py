@@ -73,8 +73,12 @@ class AppendOnlyTable:
 
 @dataclass(frozen=True)
 class ObservationStore:
+    """Handle of one store: its own ``root``, read-only ``sources``, and whether maintenance
+    may rewrite partitions under ``root`` (``rewritable``, off unless asked for)."""
+
     root: str
     sources: tuple[str, ...] = field(default_factory=tuple)
+    rewritable: bool = False
 
     def read_partitioned(self, spark: SparkSession) -> DataFrame:
         """Rows under ``root`` with the ``data_year`` partition column, for pruning by year."""
@@ -148,6 +152,12 @@ class ObservationStore:
         receive at least one row, which keep-latest de-duplication guarantees.  The listed
         series must live in ``root`` alone, not in read-only sources.
         """
+        if not self.rewritable:
+            raise PermissionError(
+                f"store at {self.root} is append-only; open it with rewritable=True to rewrite"
+            )
+        if self.sources:
+            raise ValueError("series held in read-only sources cannot be rewritten")
         ids = list(index_ids)
         scoped = rows.filter(F.col("index_id").isin(ids)).select(*OBSERVATION_COLUMNS)
         (
@@ -168,7 +178,7 @@ class ObservationStore:
         execution splits a partition that is too large (a series holding a large share of the
         rows) into several evenly sized tasks.
         """
-        store = cls(root)
+        store = cls(root, rewritable=True)
         (
             with_data_year(rows.select(*OBSERVATION_COLUMNS))
             .hint("rebalance", *PARTITION_COLUMNS)

@@ -47,7 +47,9 @@ def stream_cursor(spark: SparkSession, store: ObservationStore, state_dir: str,
     if row is not None:
         return row[0]
     cursor = resolve_cursor(store.read(spark, [index_id]), index_id)
-    spark.createDataFrame([(cursor,)], CURSOR_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(cursor,)], CURSOR_SCHEMA).coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(path)
     return cursor
 
 

@@ -2,9 +2,9 @@
 
 Each micro-batch is validated once (cached for its two writes): accepted quotes go to the
 typed quote table, rejected lines to quarantine with their reasons.  Both writes replace the
-folder of that batch id (``ingest_batch=<id>``), so a batch replayed after a failure
-overwrites its own earlier attempt instead of adding to it; together with the checkpoint,
-every line lands exactly once.
+folder of that batch id (``ingest_batch=<id>``), a folder only this stream writes, so a
+batch replayed after a failure overwrites its own earlier attempt instead of adding to it;
+together with the checkpoint, every line lands exactly once.
 """
 
 from __future__ import annotations
