@@ -33,7 +33,7 @@ def test_currency_export_round_trips_awkward_names(spark, scratch):
     files = [p for p in __import__("os").listdir(f"{scratch}/export") if p.endswith(".csv")]
     assert len(files) == 1
     with open(f"{scratch}/export/{files[0]}", encoding="utf-8") as handle:
-        assert handle.readline().strip() == '"iso_currency","currency_description"'
+        assert handle.readline().strip() == "iso_currency,currency_description"
 
 
 def test_snapshot_replaces_an_earlier_one(spark, scratch):
