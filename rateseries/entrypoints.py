@@ -142,7 +142,7 @@ def _seed(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
         (t.location("indx_granularity_item"),),
     )
     new_items = build(t.currencies(), table.read(spark))
-    return dimensions.insert_items(table, new_items, spark)
+    return dimensions.insert_items(spark, table, new_items)
 
 
 def seed_currency_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateseries.config import BASE_CURRENCY, CURRENCY_LEVEL_ID, DENYLIST
@@ -117,8 +117,12 @@ WHERE granularity1 NOT IN (
 """
 
 
-def insert_items(table: AppendOnlyTable, new_items: DataFrame, spark) -> DataFrame:
-    """Inserts seeded items into the item table and returns them read back."""
+def insert_items(spark: SparkSession, table: AppendOnlyTable, new_items: DataFrame) -> DataFrame:
+    """Inserts seeded items into the item table and returns them read back.
+
+    The first new id is fixed before the insert, so the rows read back are exactly the ones
+    inserted even though the seeding query, re-run now, would find nothing left to add.
+    """
     first_id = new_items.agg(F.min("id")).first()[0]
     table.append(new_items.select(*ITEM_COLUMNS))
     if first_id is None:

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateseries.config import CURSOR_FLOOR, PAIR_SERIES_ID, SENTINEL_ROW
+from rateseries.config import PAIR_SERIES_ID, SENTINEL_ROW
 from rateseries.operators.cursor import resolve_cursor
 from rateseries.operators.joins import anti_join, broadcast_if_small, merge_suffixed
 from rateseries.operators.pairs import pair_observations
@@ -227,17 +227,6 @@ UNION ALL
 SELECT CAST(4884 AS BIGINT), CAST(313000 AS BIGINT), DATE '2020-01-06', CAST(0.000001 AS DOUBLE)
 """
 
-__all__ = [
-    "CURSOR_FLOOR",
-    "add_sentinel_row",
-    "append_missing_dates",
-    "append_missing_keys",
-    "combine_distinct_rates",
-    "daily_catchup_replay",
-    "daily_fx_load",
-    "merge_store_with_feed",
-    "missing_keys",
-]
 
 
 def tagged_store_and_feed(stored: DataFrame, incoming: DataFrame, tag: str = "source") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateseries import schemas
 
@@ -28,7 +29,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
         if self.root is None:
-            return self.spark.read.table(name).select(*schema.fieldNames())
+            return self.spark.read.table(name).select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+            )
         return self.spark.read.schema(schema).parquet(self.location(name))
 
     def feed(self) -> DataFrame:

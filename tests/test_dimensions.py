@@ -62,7 +62,7 @@ def test_seeding_given_tables_matches_rows_and_is_repeatable(spark, data_root, s
                             (t.location("indx_granularity_item"),))
     max_before = t.items().agg({"id": "max"}).first()[0]
     seed = getattr(dimensions, build)
-    new_items = dimensions.insert_items(table, seed(t.currencies(), table.read(spark)), spark)
+    new_items = dimensions.insert_items(spark, table, seed(t.currencies(), table.read(spark)))
     got = new_items.collect()
     ids = [r.id for r in got]
     assert len(set(ids)) == len(ids) and all(i > max_before for i in ids)

@@ -98,3 +98,15 @@ def test_cursor_override_and_floor(spark):
     got = dict(reports.load_cursor(spark, obs, [4884, 4789, 1],
                                    overrides={1: dt.date(2020, 2, 2)}).collect())
     assert got == {4884: dt.date(2020, 1, 2), 4789: dt.date(1960, 1, 1), 1: dt.date(2020, 2, 2)}
+
+
+def test_catalog_tables_are_read_with_declared_types(spark, data_root):
+    from rateseries.plans import audits
+
+    given = Tables(spark, f"{data_root}/sf0.001")
+    for name in ("fx_rates_usd", "iso_currency_map"):
+        given.read(name).createOrReplaceTempView(name)
+    catalog = Tables(spark, None)
+    assert catalog.feed().schema == given.feed().schema
+    got = audits.active_rates(catalog.feed(), catalog.currencies()).count()
+    assert got == audits.active_rates(given.feed(), given.currencies()).count()
