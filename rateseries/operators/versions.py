@@ -11,19 +11,24 @@ OBSERVATION_KEY = ("index_id", "granularity_item_id", "data_timestamp")
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """One row per key: greatest ``createdate`` (NULL oldest), then greatest ``data_value``.
-
-    Written as a grouped ``max`` over a ``(createdate, data_value)`` struct, whose ordering
-    puts NULL fields lowest.  Unlike a ranking window it is partially aggregated in every
-    task before the shuffle, so a key with a huge number of reloaded copies costs one row per
-    task, never one task holding all its copies.  Remaining ties are identical rows.
+    """One row per key: greatest ``createdate`` (NULL oldest), then greatest ``data_value``
+    (NULL lowest).  Remaining ties are identical rows.
+
+    Two hash aggregations instead of a ranking window: the first keeps the greatest value
+    per key and load time, the second picks per key the value of the latest load time
+    (``max_by``, which skips NULL load times) or, when every version lacks a load time, the
+    greatest undated value.  Both are partially aggregated in every task before their
+    shuffle, so a key with a huge number of reloaded copies costs a few rows per task,
+    never one task holding all its copies.
     """
-    latest = F.max(F.struct("createdate", "data_value")).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(
-        *keys,
-        F.col("_latest.data_value").alias("data_value"),
-        F.col("_latest.createdate").alias("createdate"),
+    per_load = rows.groupBy(*keys, "createdate").agg(F.max("data_value").alias("_value"))
+    latest = per_load.groupBy(*keys).agg(
+        F.max("createdate").alias("createdate"),
+        F.max_by("_value", "createdate").alias("_dated"),
+        F.max(F.when(F.col("createdate").isNull(), F.col("_value"))).alias("_undated"),
     )
+    value = F.when(F.col("createdate").isNull(), F.col("_undated")).otherwise(F.col("_dated"))
+    return latest.select(*keys, value.alias("data_value"), "createdate")
 
 
 def rank_versions(rows: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
