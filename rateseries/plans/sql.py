@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL the jobs are tested against.
+"""Shared pieces of the expected-rows SQL the jobs are tested against.
 
 The statements run in DuckDB over the tables registered as views under their own names.
 """

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as multisets of rows."""
+"""Comparing Spark results with DuckDB statements of the expected rows, as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB on that statement."""
+"""Every job with an expected-rows statement returns the same rows as DuckDB on it."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     tables_dir = f"{data_root}/{folder}"
     got = rows_of_spark(job(spark, tables_dir))

@@ -155,3 +155,13 @@ def test_combine_distinct_keeps_changed_values_once_each(spark):
                               "index_id bigint, granularity_item_id bigint, data_timestamp date, data_value double")
     y = spark.createDataFrame([(4884, 1, D(2020, 1, 3), 1.5), (4884, 1, D(2020, 1, 4), None)], x.schema)
     assert loads.combine_distinct_rates(x, y).count() == 3
+
+
+def test_anti_join_removes_rows_whose_null_key_is_matched(spark):
+    from rateseries.operators.joins import anti_join, semi_join
+
+    schema = "k bigint, d date, v double"
+    rows = spark.createDataFrame([(None, None, 1.0), (1, D(2020, 1, 1), 2.0), (2, None, 3.0)], schema)
+    other = spark.createDataFrame([(None, None, 9.0), (2, D(2020, 1, 1), 9.0)], schema)
+    assert sorted(r.v for r in anti_join(rows, other, ["k", "d"]).collect()) == [2.0, 3.0]
+    assert [r.v for r in semi_join(rows, other, ["k", "d"]).collect()] == [1.0]
