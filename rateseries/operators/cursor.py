@@ -67,3 +67,35 @@ def resolve_cursor(
         rows = rows.filter(F.col("data_timestamp") >= F.lit(since))
     latest = rows.agg(F.max("data_timestamp")).first()[0]
     return latest if latest is not None else floor
+
+
+def store_cursor(
+    spark: SparkSession,
+    store,
+    index_id: int,
+    floor: dt.date = CURSOR_FLOOR,
+    override: dt.date | None = None,
+    today: dt.date | None = None,
+) -> dt.date:
+    """The cursor of one series in an :class:`~rateseries.sources.store.ObservationStore`,
+    reading as little of the series as possible.
+
+    The latest date on or after a lower bound equals the latest date overall whenever any row
+    lies in that range, so recent years are probed first with a bound that widens
+    exponentially (this year, then 1, 3, 7, ... years back) down to the floor's year; each
+    probe reads only the year partitions it needs.  A daily run normally answers from the
+    current year's folders instead of the series' whole history.  Only when no row is found
+    from the floor's year on is the whole series read.
+    """
+    if override is not None:
+        return override
+    year = (today or dt.date.today()).year
+    span = 0
+    while year - span > floor.year:
+        since = dt.date(year - span, 1, 1)
+        rows = store.read(spark, [index_id], since=since)
+        latest = rows.agg(F.max("data_timestamp")).first()[0]
+        if latest is not None:
+            return latest
+        span = 2 * span + 1
+    return resolve_cursor(store.read(spark, [index_id]), index_id, floor=floor)

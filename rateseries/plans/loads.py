@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID, SENTINEL_ROW
-from rateseries.operators.cursor import resolve_cursor
+from rateseries.operators.cursor import resolve_cursor, store_cursor
 from rateseries.operators.joins import anti_join, broadcast_if_small, merge_suffixed
 from rateseries.operators.pairs import pair_observations
 from rateseries.operators.rows import insert_values
@@ -51,9 +51,9 @@ def daily_fx_load(
     a rerun starts from the cursor then stored.  Returns the appended rows, read back from
     the store.
     """
-    cursor = resolve_cursor(store.read(spark, [index_id]), index_id, override=override)
-    rows = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
     stamp = load_time or now()
+    cursor = store_cursor(spark, store, index_id, override=override, today=stamp.date())
+    rows = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
     store.append(rows, stamp)
     return store.loaded_at(spark, stamp, index_id, since=cursor)
 
@@ -79,7 +79,7 @@ def daily_catchup_replay(
     collected to schedule the runs: one date per business day, a calendar-bounded list.
     Returns all rows the runs appended, read back from the store.
     """
-    start = resolve_cursor(store.read(spark, [index_id]), index_id)
+    start = store_cursor(spark, store, index_id)
     dates = [
         r[0]
         for r in feed.filter(F.col("date") > F.lit(start))

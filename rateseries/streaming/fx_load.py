@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rateseries.config import PAIR_SERIES_ID
-from rateseries.operators.cursor import resolve_cursor
+from rateseries.operators.cursor import store_cursor
 from rateseries.operators.pairs import currency_items, pair_observations
 from rateseries.schemas import FX_RATES_USD
 from rateseries.session import new_run_dir
@@ -46,7 +46,7 @@ def stream_cursor(spark: SparkSession, store: ObservationStore, state_dir: str,
         row = None
     if row is not None:
         return row[0]
-    cursor = resolve_cursor(store.read(spark, [index_id]), index_id)
+    cursor = store_cursor(spark, store, index_id)
     spark.createDataFrame([(cursor,)], CURSOR_SCHEMA).coalesce(1).write.mode(
         "errorifexists"
     ).parquet(path)

@@ -165,3 +165,16 @@ def test_anti_join_removes_rows_whose_null_key_is_matched(spark):
     other = spark.createDataFrame([(None, None, 9.0), (2, D(2020, 1, 1), 9.0)], schema)
     assert sorted(r.v for r in anti_join(rows, other, ["k", "d"]).collect()) == [2.0, 3.0]
     assert [r.v for r in semi_join(rows, other, ["k", "d"]).collect()] == [1.0]
+
+
+def test_store_cursor_probes_recent_years_and_falls_back_to_full_history(spark, scratch):
+    from rateseries.operators.cursor import store_cursor
+
+    old = store_with(spark, f"{scratch}/a", [(4884, 1, D(1950, 3, 1), 1.0, T0)])
+    assert store_cursor(spark, old, 4884, today=D(2027, 1, 10)) == D(1950, 3, 1)
+    recent = store_with(spark, f"{scratch}/b", [(4884, 1, D(2019, 3, 1), 1.0, T0),
+                                                (4884, 1, D(2026, 12, 31), 1.0, T0),
+                                                (4789, 1, D(2027, 1, 5), 1.0, T0)])
+    assert store_cursor(spark, recent, 4884, today=D(2027, 1, 10)) == D(2026, 12, 31)
+    assert store_cursor(spark, recent, 4884, today=D(2020, 1, 1)) == D(2026, 12, 31)
+    assert store_cursor(spark, recent, 77, today=D(2027, 1, 10)) == CURSOR_FLOOR
