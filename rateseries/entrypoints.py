@@ -326,3 +326,13 @@ def feed_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def currency_item_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The currency-level item lookup of the daily load."""
     return reports.currency_item_lookup(Tables(spark, tables_dir).items())
+
+
+def latest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 1,000 newest quotes of the feed."""
+    return reports.latest_quotes(Tables(spark, tables_dir).feed(), 1000)
+
+
+def series_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Definition of the series with ticker 'fx', ignoring case."""
+    return reports.series_lookup(Tables(spark, tables_dir).definitions(), "fx")

@@ -49,6 +49,8 @@ CASES = {
     "feed_date_bounds": (ep.feed_date_bounds, audits.FEED_DATE_BOUNDS_SQL),
     "currency_item_lookup": (ep.currency_item_lookup, reports.CURRENCY_ITEM_LOOKUP_SQL),
     "store_partitioned_write": (ep.store_partitioned_write, maintenance.STORE_PARTITIONED_WRITE_SQL),
+    "latest_quotes": (ep.latest_quotes, reports.LATEST_QUOTES_SQL),
+    "series_lookup": (ep.series_lookup, reports.SERIES_LOOKUP_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
