@@ -93,14 +93,15 @@ def add_sentinel_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the newest version of each observation of series 4884 and 4789."""
     t = Tables(spark, tables_dir)
-    store = _owned_store(spark, t, "dedup_latest_versions")
+    store = _appendable_store(spark, t, "dedup_latest_versions")
+    store = store.take_over(spark, maintenance.DEDUP_SERIES)
     return maintenance.dedup_latest_versions(spark, store)
 
 
 def reload_and_keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload pair rates after the hand-set cursor and keep the newest versions."""
     t = Tables(spark, tables_dir)
-    store = _owned_store(spark, t, "reload_and_keep_latest")
+    store = _appendable_store(spark, t, "reload_and_keep_latest").take_over(spark, [PAIR_SERIES_ID])
     return maintenance.reload_and_keep_latest(spark, t.feed(), currency_items(t.items()), store)
 
 

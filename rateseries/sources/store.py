@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +73,15 @@ class AppendOnlyTable:
 
 @dataclass(frozen=True)
 class ObservationStore:
-    """Handle of one store: its own ``root``, read-only ``sources``, and whether maintenance
-    may rewrite partitions under ``root`` (``rewritable``, off unless asked for)."""
+    """Handle of one store: its own ``root``, read-only ``sources``, whether maintenance may
+    rewrite partitions under ``root`` (``rewritable``, off unless asked for), and the series
+    whose rows live under ``root`` only (``owned_series``: their rows in the sources are
+    superseded and not read)."""
 
     root: str
     sources: tuple[str, ...] = field(default_factory=tuple)
     rewritable: bool = False
+    owned_series: tuple[int, ...] = field(default_factory=tuple)
 
     def read_partitioned(self, spark: SparkSession) -> DataFrame:
         """Rows under ``root`` with the ``data_year`` partition column, for pruning by year."""
@@ -99,10 +102,7 @@ class ObservationStore:
         if since is not None:
             own = own.filter(F.col("data_year") >= since.year)
         parts = [own.select(*OBSERVATION_COLUMNS)]
-        parts += [
-            spark.read.schema(INDX_INDEX_DATA).parquet(path).select(*OBSERVATION_COLUMNS)
-            for path in self.sources
-        ]
+        parts += [self._read_source(spark, path) for path in self.sources]
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
@@ -112,6 +112,37 @@ class ObservationStore:
             rows = rows.filter(F.col("data_timestamp") >= F.lit(since))
         return rows
 
+    def _read_source(self, spark: SparkSession, path: str) -> DataFrame:
+        rows = spark.read.schema(INDX_INDEX_DATA).parquet(path).select(*OBSERVATION_COLUMNS)
+        if self.owned_series:
+            rows = rows.filter(~F.col("index_id").isin(list(self.owned_series)))
+        return rows
+
+    def take_over(self, spark: SparkSession, index_ids: Iterable[int]) -> ObservationStore:
+        """Copies the listed series' rows from the read-only sources into ``root`` and
+        returns a handle that reads those series from ``root`` alone and may rewrite them.
+
+        Maintenance then owns exactly the series it rewrites; the other series stay where
+        they are and are never copied.
+        """
+        ids = [int(i) for i in index_ids if int(i) not in self.owned_series]
+        if ids and self.sources:
+            copied = [
+                spark.read.schema(INDX_INDEX_DATA).parquet(path).filter(F.col("index_id").isin(ids))
+                for path in self.sources
+            ]
+            rows = copied[0]
+            for part in copied[1:]:
+                rows = rows.unionByName(part)
+            (
+                with_data_year(rows.select(*OBSERVATION_COLUMNS))
+                .hint("rebalance", *PARTITION_COLUMNS)
+                .write.mode("append")
+                .partitionBy(*PARTITION_COLUMNS)
+                .parquet(self.root)
+            )
+        return replace(self, rewritable=True, owned_series=self.owned_series + tuple(ids))
+
     def loaded_at(self, spark: SparkSession, load_time: dt.datetime, index_id: int,
                   since: dt.date | None = None) -> DataFrame:
         """Rows of one series that a load stamped ``load_time`` appended (four columns).
@@ -156,9 +187,9 @@ class ObservationStore:
             raise PermissionError(
                 f"store at {self.root} is append-only; open it with rewritable=True to rewrite"
             )
-        if self.sources:
-            raise ValueError("series held in read-only sources cannot be rewritten")
-        ids = list(index_ids)
+        ids = [int(i) for i in index_ids]
+        if self.sources and not set(ids) <= set(self.owned_series):
+            raise ValueError("take over series held in read-only sources before rewriting them")
         scoped = rows.filter(F.col("index_id").isin(ids)).select(*OBSERVATION_COLUMNS)
         (
             with_data_year(scoped)
