@@ -41,6 +41,7 @@ def cursor_dates(
         .groupBy("index_id")
         .agg(F.max("data_timestamp").alias("latest"))
     )
+    # ``latest`` has at most one row per requested series.
     return wanted.join(F.broadcast(latest), "index_id", "left").select(
         "index_id",
         F.coalesce("override_date", "latest", F.lit(floor)).alias("cursor_date"),

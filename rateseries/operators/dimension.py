@@ -38,6 +38,7 @@ def assign_new_ids(
             F.lit(0),
         ).alias("_offset"),
     )
+    # The offsets have one row per bucket, at most ``buckets`` rows.
     return (
         numbered.join(F.broadcast(offsets), "_bucket")
         .withColumn("id", (F.coalesce(start_after, F.lit(0)) + F.col("_offset") + F.col("_rn")).cast("bigint"))

@@ -36,7 +36,7 @@ def name_matched_items(
         F.col("id").alias("granularity_item_id"), collated_key("description").alias("_name")
     )
     names = currencies.select("iso_currency", collated_key("currency_desc").alias("_name"))
-    return names.join(F.broadcast(level), "_name").select("iso_currency", "granularity_item_id")
+    return names.join(broadcast_if_small(level), "_name").select("iso_currency", "granularity_item_id")
 
 
 def backfill_by_name(

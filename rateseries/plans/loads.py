@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID, SENTINEL_ROW
 from rateseries.operators.cursor import resolve_cursor, store_cursor
-from rateseries.operators.joins import anti_join, broadcast_if_small, merge_suffixed
+from rateseries.operators.joins import anti_join, merge_suffixed
 from rateseries.operators.pairs import pair_observations
 from rateseries.operators.rows import insert_values
 from rateseries.operators.setops import union_distinct, union_tagged
@@ -27,6 +27,9 @@ from rateseries.sources.store import ObservationStore
 
 FACT_COLUMNS = ["index_id", "granularity_item_id", "data_timestamp", "data_value"]
 
+# Days from 0001-01-01 to 9999-12-31: no date column has more distinct values than this.
+MAX_DISTINCT_DATES = (dt.date.max - dt.date.min).days + 1
+
 
 def now() -> dt.datetime:
     """Load time for ``createdate``: the current UTC time, without time zone."""
@@ -156,9 +159,11 @@ def append_missing_dates(
     """``existing`` plus the incoming rows whose date ``existing`` has no row for at all.
 
     A date that is partly loaded stays incomplete: its missing items are not added.  The
-    stored dates (one per business day) are broadcast after a size check.
+    distinct stored dates are broadcast without a count: a date column holds at most
+    ``MAX_DISTINCT_DATES`` distinct values, a few tens of megabytes even in the worst case,
+    and in practice one per business day.
     """
-    dates = broadcast_if_small(existing.select(date_col).distinct())
+    dates = F.broadcast(existing.select(date_col).distinct())
     fresh = incoming.join(dates, date_col, "left_anti")
     return existing.unionByName(fresh.select(*existing.columns))
 
