@@ -25,6 +25,20 @@ def _write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
 
 
+def ingest_batch(batch: DataFrame, batch_id: int, quotes_dir: str, quarantine_dir: str) -> None:
+    """Validates one micro-batch and writes both outputs into that batch id's folders.
+
+    Running it again for the same batch id (a replay after a failure) replaces what the
+    earlier attempt wrote, so each line is stored once.
+    """
+    validated = validate_lines(batch).persist()
+    try:
+        _write_batch(rejected_lines(validated), quarantine_dir, batch_id)
+        _write_batch(accepted_quotes(validated), quotes_dir, batch_id)
+    finally:
+        validated.unpersist()
+
+
 def start_raw_ingest_stream(
     raw: DataFrame,
     quotes_dir: str,
@@ -34,15 +48,10 @@ def start_raw_ingest_stream(
 ) -> StreamingQuery:
     """Starts validating the streaming ``raw`` lines into the two tables; returns the query."""
 
-    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_lines(batch).persist()
-        try:
-            _write_batch(rejected_lines(validated), quarantine_dir, batch_id)
-            _write_batch(accepted_quotes(validated), quotes_dir, batch_id)
-        finally:
-            validated.unpersist()
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(batch, batch_id, quotes_dir, quarantine_dir)
 
-    writer = raw.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint_dir)
+    writer = raw.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
     )

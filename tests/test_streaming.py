@@ -59,3 +59,14 @@ def test_raw_ingest_stream_matches_batch_validation_across_restarts(spark, data_
     bad = spark.read.parquet(quarantine)
     assert bad.count() == raw.count() - sum(want.values())
     assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_replayed_ingest_batch_replaces_its_earlier_attempt(spark, data_root, scratch):
+    raw = Tables(spark, f"{data_root}/odd").raw_feed()
+    quotes, quarantine = f"{scratch}/q", f"{scratch}/bad"
+    raw_ingest.ingest_batch(raw, 0, quotes, quarantine)
+    raw_ingest.ingest_batch(raw, 0, quotes, quarantine)
+    raw_ingest.ingest_batch(raw.limit(0), 1, quotes, quarantine)
+    got = raw_ingest.read_ingested(spark, quotes).count()
+    assert got == accepted_quotes(validate_lines(raw)).count()
+    assert spark.read.parquet(quarantine).count() == raw.count() - got
