@@ -9,7 +9,9 @@ given tables plus whatever the run appends.  Every function returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rateseries.config import PAIR_SERIES_ID
 from rateseries.operators.cursor import resolve_cursor
 from rateseries.operators.pairs import currency_items, pair_observations
 from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, reports
@@ -17,7 +19,6 @@ from rateseries.schemas import INDX_GRANULARITY_ITEM, PARSED_QUOTES, QUARANTINE
 from rateseries.session import new_run_dir
 from rateseries.sources.store import AppendOnlyTable, ObservationStore
 from rateseries.sources.tables import Tables
-from rateseries.config import PAIR_SERIES_ID
 
 
 def _appendable_store(spark: SparkSession, tables: Tables, job: str) -> ObservationStore:
@@ -37,7 +38,11 @@ def _pair_rows(tables: Tables) -> DataFrame:
 
 
 def _pair_store_rows(tables: Tables) -> DataFrame:
-    return tables.observations().filter("index_id = 4884").select(*loads.FACT_COLUMNS)
+    return (
+        tables.observations()
+        .filter(F.col("index_id") == PAIR_SERIES_ID)
+        .select(*loads.FACT_COLUMNS)
+    )
 
 
 # ------------------------------------------------------------------- loads

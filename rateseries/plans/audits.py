@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateseries.config import CURRENCY_LEVEL_ID, DENYLIST, PAIR_SERIES_ID
+from rateseries.config import BASE_CURRENCY, CURRENCY_LEVEL_ID, DENYLIST, PAIR_SERIES_ID
 from rateseries.functions.codes import is_allowed_code, is_denylisted
 from rateseries.functions.text import collated_key
 from rateseries.operators.joins import broadcast_if_small
@@ -371,7 +371,9 @@ FROM ({ACTIVE_RATES_SQL}) q
 # ---------------------------------------------------------------- dimension audits
 
 
-def one_sided_pairs(items: DataFrame, level_id: int = CURRENCY_LEVEL_ID, base: str = "USD") -> DataFrame:
+def one_sided_pairs(
+    items: DataFrame, level_id: int = CURRENCY_LEVEL_ID, base: str = BASE_CURRENCY
+) -> DataFrame:
     """Currencies with a currency-level item for only one of their two pair directions."""
     t = F.col("granularity1")
     six = items.filter((F.col("granularity_level_id") == level_id) & (F.length(t) == 6))
