@@ -23,7 +23,7 @@ from rateseries.operators.pairs import pair_observations
 from rateseries.operators.rows import insert_values
 from rateseries.operators.setops import union_distinct, union_tagged
 from rateseries.plans.sql import PAIR_CURSOR_SQL, PAIR_OBSERVATIONS_SQL
-from rateseries.sources.store import ObservationStore
+from rateseries.sources.store import ObservationStore, load_time_literal
 
 FACT_COLUMNS = ["index_id", "granularity_item_id", "data_timestamp", "data_value"]
 
@@ -101,7 +101,7 @@ def daily_catchup_replay(
     appended = store.read_partitioned(spark).filter(
         (F.col("index_id") == index_id)
         & (F.col("data_year") >= start.year)
-        & F.col("createdate").isin([F.lit(s).cast("timestamp_ntz") for s in stamps])
+        & F.col("createdate").isin([load_time_literal(s) for s in stamps])
     )
     return appended.select(*FACT_COLUMNS)
 

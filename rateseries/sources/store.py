@@ -41,6 +41,11 @@ def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> Data
         return spark.createDataFrame([], schema)
 
 
+def load_time_literal(load_time: dt.datetime):
+    """``load_time`` as a ``timestamp_ntz`` literal, exactly as given (no time-zone shift)."""
+    return F.lit(load_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def with_data_year(rows: DataFrame) -> DataFrame:
     """Adds the year partition column derived from ``data_timestamp``."""
     return rows.withColumn("data_year", F.year("data_timestamp"))
@@ -151,7 +156,7 @@ class ObservationStore:
         """
         rows = self.read_partitioned(spark).filter(
             (F.col("index_id") == index_id)
-            & (F.col("createdate") == F.lit(load_time).cast("timestamp_ntz"))
+            & (F.col("createdate") == load_time_literal(load_time))
         )
         if since is not None:
             rows = rows.filter(F.col("data_year") >= since.year)
@@ -164,7 +169,7 @@ class ObservationStore:
             F.col("granularity_item_id").cast("bigint"),
             F.col("data_timestamp").cast("date"),
             F.col("data_value").cast("double"),
-            F.lit(load_time).cast("timestamp_ntz").alias("createdate"),
+            load_time_literal(load_time).alias("createdate"),
         )
         (
             with_data_year(stamped)

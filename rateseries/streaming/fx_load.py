@@ -72,6 +72,8 @@ def start_fx_load_stream(
     """
     cursor = stream_cursor(spark, store, state_dir, index_id)
     rows = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
+    # Each micro-batch's load time, as wall-clock time in the session zone (UTC with the
+    # recommended settings), like the batch loads' stamps.
     stamped = with_data_year(
         rows.withColumn("createdate", F.current_timestamp().cast("timestamp_ntz"))
     )

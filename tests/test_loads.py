@@ -178,3 +178,17 @@ def test_store_cursor_probes_recent_years_and_falls_back_to_full_history(spark,
     assert store_cursor(spark, recent, 4884, today=D(2027, 1, 10)) == D(2026, 12, 31)
     assert store_cursor(spark, recent, 4884, today=D(2020, 1, 1)) == D(2026, 12, 31)
     assert store_cursor(spark, recent, 77, today=D(2027, 1, 10)) == CURSOR_FLOOR
+
+
+def test_load_time_is_stored_exactly_whatever_the_session_zone(spark, scratch):
+    store = store_with(spark, scratch, [])
+    quotes = feed(spark, [("EUR", D(2020, 1, 3), 1.3, 0.7)])
+    stamp = dt.datetime(2020, 1, 4, 5, 6, 7, 891011)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = loads.daily_fx_load(spark, quotes, currency_items(items(spark)), store, load_time=stamp)
+        assert got.count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r.createdate for r in store.read(spark).collect()} == {stamp}
