@@ -128,7 +128,9 @@ class ObservationStore:
         returns a handle that reads those series from ``root`` alone and may rewrite them.
 
         Maintenance then owns exactly the series it rewrites; the other series stay where
-        they are and are never copied.
+        they are and are never copied.  The ownership is recorded in the returned handle, so
+        take a series over once per store and keep using that handle (or one built with the
+        same ``owned_series``).
         """
         ids = [int(i) for i in index_ids if int(i) not in self.owned_series]
         if ids and self.sources:
@@ -185,8 +187,8 @@ class ObservationStore:
         Dynamic partition overwrite replaces exactly the ``(index_id, data_year)`` folders that
         ``rows`` fills; the new files are staged and only swapped in when the job commits, so
         reading the same folders in the job is safe.  Every partition of the listed series must
-        receive at least one row, which keep-latest de-duplication guarantees.  The listed
-        series must live in ``root`` alone, not in read-only sources.
+        receive at least one row, which keep-latest de-duplication guarantees.  Series that
+        also have rows in read-only sources must be taken over first (:meth:`take_over`).
         """
         if not self.rewritable:
             raise PermissionError(
