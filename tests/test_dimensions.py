@@ -15,6 +15,7 @@ from rateseries.sources.tables import Tables
 from tests.helpers import rows_of_sql
 
 
+# Currency lists and items below are made up for the tests.
 def _map(spark, rows):
     return spark.createDataFrame(rows, ISO_CURRENCY_MAP)
 

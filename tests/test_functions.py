@@ -17,6 +17,7 @@ from rateseries.functions import (
 from rateseries.functions.parsing import rate_status
 
 
+# Flags, codes, dates and rates below are made up, some deliberately malformed.
 def _values(spark, values, expr, typ="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {typ}")
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]

@@ -13,6 +13,7 @@ from rateseries.plans import loads
 from rateseries.schemas import FX_RATES_USD, INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
 from rateseries.sources.store import ObservationStore
 
+# Quotes, items and stored rows below are made up for the tests.
 D = dt.date
 T0 = dt.datetime(2020, 1, 1, 12, 0)
 

@@ -11,6 +11,7 @@ from rateseries.plans import maintenance
 from rateseries.schemas import FX_RATES_USD, INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
 from rateseries.sources.store import ObservationStore
 
+# Stored versions and quotes below are made up for the tests.
 D = dt.date
 T = dt.datetime
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rateseries.functions.parsing import parse_code, parse_quote_date, parse_rate
 
+# Generated text is made up for the tests, much of it deliberately malformed.
 SETTINGS = settings(max_examples=10, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 

@@ -15,6 +15,7 @@ from rateseries.plans import loads
 from rateseries.schemas import FX_RATES_USD, INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
 from rateseries.sources.store import ObservationStore
 
+# Generated quotes and versions are made up for the tests.
 SETTINGS = settings(max_examples=15, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 

@@ -15,6 +15,7 @@ from rateseries.sources.store import ObservationStore
 from rateseries.sources.tables import Tables
 
 
+# Currency names below are made up for the tests, awkward on purpose.
 def test_currency_export_round_trips_awkward_names(spark, scratch):
     currencies = spark.createDataFrame(
         [("AAA", "Côte d'Ivoire Franc (CFA), West", "1"), ("BBB", '"Quoted" name,  two', "1"),

@@ -14,6 +14,7 @@ from rateseries.sources.store import ObservationStore
 from rateseries.sources.tables import Tables
 from rateseries.streaming import fx_load, raw_ingest
 
+# Feed files below are made up for the tests.
 D = dt.date
 
 
