@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateseries.functions.parsing import parse_code, parse_quote_date, parse_rate, rate_status
-from rateseries.schemas import FX_RATES_RAW, PARSED_QUOTES
+from rateseries.schemas import FX_RATES_RAW
 from rateseries.sources.store import AppendOnlyTable
 
 RAW_COLUMNS = FX_RATES_RAW.fieldNames()

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rateseries.operators.pairs import currency_items, pair_observations
-from rateseries.schemas import FX_RATES_RAW, INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
+from rateseries.schemas import INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
 from rateseries.plans.ingest import accepted_quotes, validate_lines
 from rateseries.sources.store import ObservationStore
 from rateseries.sources.tables import Tables
