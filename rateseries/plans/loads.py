@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID, SENTINEL_ROW
-from rateseries.operators.cursor import resolve_cursor, store_cursor
+from rateseries.operators.cursor import store_cursor
 from rateseries.operators.joins import anti_join, merge_suffixed
 from rateseries.operators.pairs import pair_observations
 from rateseries.operators.rows import insert_values
@@ -76,9 +76,10 @@ def daily_catchup_replay(
 ) -> DataFrame:
     """Catches a stale store up by running the daily load once per quote date, in order.
 
-    Each run reads the cursor the previous runs left (only dates at or after the previous
-    cursor are scanned) and appends its rows before the next run starts, so an interruption
-    leaves the store at a consistent day.  The quote dates after the starting cursor are
+    Each run reads the cursor the previous runs left and appends its rows before the next
+    run starts, so an interruption leaves the store at a consistent day.  The starting
+    cursor covers the store's read-only sources, which cannot change during the replay, so
+    each run re-reads only the store's own folders from the previous cursor's year on.  The quote dates after the starting cursor are
     collected to schedule the runs: one date per business day, a calendar-bounded list.
     Returns all rows the runs appended, read back from the store.
     """
@@ -93,7 +94,9 @@ def daily_catchup_replay(
     ]
     cursor, stamps = start, []
     for day in dates:
-        cursor = resolve_cursor(store.read(spark, [index_id], since=cursor), index_id)
+        own = store.read(spark, [index_id], since=cursor, include_sources=False)
+        latest = own.agg(F.max("data_timestamp")).first()[0]
+        cursor = max(cursor, latest) if latest is not None else cursor
         window = feed.filter((F.col("date") > F.lit(cursor)) & (F.col("date") <= F.lit(day)))
         stamp = now()
         store.append(pair_observations(window, dim, index_id), stamp)

@@ -97,17 +97,20 @@ class ObservationStore:
         spark: SparkSession,
         index_ids: Sequence[int] | None = None,
         since: dt.date | None = None,
+        include_sources: bool = True,
     ) -> DataFrame:
         """All stored observations (five columns), optionally only some series or dates.
 
         The series filter prunes ``root``'s partitions and is pushed into the scan of each
         source; ``since`` keeps dates on or after it and also prunes older year partitions.
+        Without ``include_sources`` only the rows under ``root`` are read.
         """
         own = self.read_partitioned(spark)
         if since is not None:
             own = own.filter(F.col("data_year") >= since.year)
         parts = [own.select(*OBSERVATION_COLUMNS)]
-        parts += [self._read_source(spark, path) for path in self.sources]
+        if include_sources:
+            parts += [self._read_source(spark, path) for path in self.sources]
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
