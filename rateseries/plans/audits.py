@@ -164,16 +164,14 @@ def stale_pair_items(
     )
     latest = per_item.agg(F.max("last_date")).scalar()
     dim = broadcast_if_small(level_items(items, level_id))
-    return (
-        per_item.join(dim, "granularity_item_id")
-        .filter(F.col("last_date") < latest)
-        .select(
-            "granularity_item_id",
-            "granularity1",
-            "last_date",
-            F.datediff(latest, F.col("last_date")).cast("int").alias("days_behind"),
-        )
+    # One use of the latest date: behind by a positive number of days means before it.
+    behind = per_item.join(dim, "granularity_item_id").select(
+        "granularity_item_id",
+        "granularity1",
+        "last_date",
+        F.datediff(latest, F.col("last_date")).cast("int").alias("days_behind"),
     )
+    return behind.filter(F.col("days_behind") > 0)
 
 
 STALE_PAIR_ITEMS_SQL = """
