@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateseries.llm import decontaminate, packing, repeats
+from rateseries.llm import decontaminate, packing, repeats, similar
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(documents).select(
         "doc_id", "n_words", "n_removed", digest(kept).alias("kept_sha256")
     )
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the size of its shingle set and the group of similar documents it is in."""
+    return similar.similar_groups(table(spark, tables_dir, "documents"))
