@@ -73,6 +73,7 @@ def _repeats(documents: DataFrame, length: int, part: int, hits: DataFrame | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(-1)))  # no text, or no hits so far
             ids = np.asarray(batch.column(0), np.int64)
             for first, last, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets, NOT_SPACE)
@@ -91,11 +92,12 @@ def _repeats(documents: DataFrame, length: int, part: int, hits: DataFrame | Non
                     [pa.array(ids[first:last][texts[fresh]]), pa.array(parts[fresh])], names=["doc_id", "part"]
                 )
 
-    if hits is not None:
-        documents = documents.join(hits, "doc_id")
+    if hits is not None:  # a left join, so that Spark shuffles the texts once for all of them
+        documents = documents.join(hits, "doc_id", "left")
     same = Window.partitionBy("part")
     return (
         documents.mapInArrow(run, "doc_id long, part long")
+        .filter("doc_id is not null")
         .withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
         .filter("first < last")
     )
