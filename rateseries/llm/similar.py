@@ -6,11 +6,11 @@ components.
    that subset's inverted list. Two sets of similarity 0.75 miss each other in all lists
    with a chance of 3 in 10^8.
 3. Every list is first scanned once, against its most central node. That links most of a
-   large group at the cost of one comparison for each member.
-4. Only nodes of one list that are still in different components are then compared with
-   each other, and of those only pairs that could be similar by their sizes and by the
-   number of shingles that no other node has. Short lists need few comparisons either way;
-   long ones never enumerate the pairs that are linked already.
+   large group at the cost of one comparison for each member, and leaves each member's
+   difference from the centre, which is small for near copies.
+4. Where nodes of one centre are still in different components, those outside the largest
+   component are compared with the rest through inverted lists of the differences. Only
+   links between components come out, never the pairs of a group.
 
 Every link is decided on the whole sets.
 """
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateseries.llm.words import NOT_SPACE, find_words, mix, text_slices, window_hashes, window_starts
@@ -105,18 +105,34 @@ def _sets(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "node long, shingles array<long>")
 
 
-def _similar(common: Column, sizes: Column) -> Column:
+def _similar(common, sizes):
     """Whether ``common`` elements suffice for two sets that have ``sizes`` together."""
     return 100 * common >= PERCENT * (sizes - common)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    return both.filter(_similar(common, F.size("of_a") + F.size("of_b"))).select("a", "b")
+def _missed_links(group: pa.Table) -> pa.Table:
+    """Links between components among the nodes compared with one centre.
+
+    With c the centre and each set given by what it lacks of c and has beyond it, two sets x
+    and y have ``|c| - lacks(x) - lacks(y) + |difference(x) & difference(y)|`` in common.
+    """
+    size, lacks, component = (group[name].to_numpy() for name in ("size", "lacks", "component"))
+    centre = group["centre_size"][0].as_py()
+    difference = group["difference"].combine_chunks()
+    bounds = np.concatenate([[0], np.cumsum(difference.value_lengths().to_numpy(zero_copy_only=False))])
+    _, element = np.unique(difference.flatten().to_numpy(), return_inverse=True)
+    holders = np.repeat(np.arange(len(size)), np.diff(bounds))[np.argsort(element, kind="stable")]
+    ends = np.cumsum(np.bincount(element)) if len(element) else element
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    names, counts = np.unique(component, return_counts=True)
+    found = set()
+    for x in np.flatnonzero(component != names[counts.argmax()]):
+        lists = [holders[starts[e] : ends[e]] for e in element[bounds[x] : bounds[x + 1]]]
+        shared = np.bincount(np.concatenate(lists), minlength=len(size)) if lists else 0
+        common = centre - lacks[x] - lacks + shared
+        linked = _similar(common, size[x] + size) & (component != component[x])
+        found |= {(component[x], other) for other in np.unique(component[linked])}
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -176,52 +192,41 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ends = listed.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     lists = kept(listed.join(ends.filter("low < high").select("list"), "list"), "lists")
 
-    # whole sets of their nodes, and how many shingles no other node has
+    # the centre of a list is the node that meets most others over all lists
+    met = lists.join(lists.groupBy("list").agg(F.count("*").alias("n")), "list")
+    weight = met.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = lists.join(weight, "node").groupBy("list").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
+    scanned = lists.join(centres, "list").select("node", "centre").distinct()
+
     wanted = lists.select("node").distinct().join(distinct, "node")
     sets = kept(_sets(documents.join(wanted, "doc_id").select("node", "text"), shingle_words), "sets")
-    alone = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("n"))
-        .filter("n = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("alone"))
-    )
-    size = sets.select("node", F.size("shingles").alias("size"))
-    size = size.join(alone, "node", "left").select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
-    members = kept(lists.join(size, "node"), "members")
-
-    def possible(n: Column, m: Column, shared_n: Column, shared_m: Column) -> Column:
-        return _similar(F.least(shared_n, shared_m), n + m)
-
-    centre = members.groupBy("list").agg(
-        F.max_by(F.struct("node", "size", "shared"), F.struct(F.col("shared") / F.col("size"), "node")).alias("c")
-    )
-    first = (
-        members.join(centre, "list")
-        .filter((F.col("node") != F.col("c.node")) & possible(F.col("size"), F.col("c.size"), F.col("shared"), F.col("c.shared")))
-        .select(F.col("node").alias("a"), F.col("c.node").alias("b"))
-        .distinct()
+    lacks, beyond = F.array_except("of_centre", "shingles"), F.array_except("shingles", "of_centre")
+    compared = kept(
+        scanned.join(sets, "node")
+        .join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
+        .select(
+            "node",
+            "centre",
+            F.size("shingles").alias("size"),
+            F.size("of_centre").alias("centre_size"),
+            F.size(lacks).alias("lacks"),
+            F.concat(lacks, beyond).alias("difference"),
+        ),
+        "compared",
     )
-    linked = components(_links(first, sets), f"{folder}/first")
+    near = _similar(F.col("centre_size") - F.col("lacks"), F.col("size") + F.col("centre_size"))
+    first = compared.filter(near & (F.col("node") != F.col("centre")))
+    linked = components(first.select(F.col("node").alias("a"), F.col("centre").alias("b")), f"{folder}/first")
 
     # what the first scan left apart
-    apart = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = apart.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = kept(apart.join(mixed.filter("low < high").select("list"), "list"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = (
-        x.join(
-            y,
-            (F.col("x.list") == F.col("y.list"))
-            & (F.col("x.node") < F.col("y.node"))
-            & (F.col("x.component") != F.col("y.component"))
-            & possible(F.col("x.size"), F.col("y.size"), F.col("x.shared"), F.col("y.shared")),
-        )
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("p"), F.col("y.component").alias("q"))
+    apart = compared.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = apart.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    more = (
+        apart.join(mixed.filter("low < high").select("centre"), "centre")
+        .groupBy("centre")
+        .applyInArrow(_missed_links, "a long, b long")
         .distinct()
     )
-    more = _links(rest.select("a", "b"), sets).join(rest, ["a", "b"]).select(F.col("p").alias("a"), F.col("q").alias("b")).distinct()
     joined = components(more, f"{folder}/rest").select(
         F.col("node").alias("component"), F.col("component").alias("whole")
     )
