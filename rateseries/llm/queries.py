@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateseries.llm import decontaminate, packing, repeats, similar
+from rateseries.llm import decontaminate, language, layout, nearest, packing, repeats, similar, urls, warc
+from rateseries.session import new_run_dir
+
+#: Which addresses a crawl keeps.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +67,53 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its shingle set and the group of similar documents it is in."""
     return similar.similar_groups(table(spark, tables_dir, "documents"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products with every fiftieth vector, over all vectors."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of all pages as read back from the archives they were written to."""
+    folder = new_run_dir(spark, "archive_pages")
+    warc.write_archives(table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page by its address, and the rule that says so."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, URL_RULES).drop("url")
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of each page."""
+    return table(spark, tables_dir, "pages").select("page_id", layout.visible_text(F.col("html")).alias("text"))
+
+
+def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, from its text, its declared language and its source."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    model = language.fit(documents)
+    found = language.identify(documents, model, declared=F.col("lang"), host=F.col("source"), suffix=F.lit(None))
+    return found.select("doc_id", "language", "confidence")
+
+
+def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each page, from its visible text, the language its markup declares, its
+    host and the host's suffix."""
+    host = urls.host_of(F.col("url"))
+    pages = table(spark, tables_dir, "pages").select(
+        "page_id",
+        layout.visible_text(F.col("html")).alias("text"),
+        F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1).alias("declared"),
+        host.alias("host"),
+        F.substring_index(host, ".", -1).alias("suffix"),
+    )
+    model = language.fit(table(spark, tables_dir, "documents"))
+    found = language.identify(pages, model, F.col("declared"), F.col("host"), F.col("suffix"))
+    return found.select("page_id", "language", "confidence")

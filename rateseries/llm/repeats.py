@@ -73,7 +73,8 @@ def _repeats(documents: DataFrame, length: int, part: int, hits: DataFrame | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pc.is_valid(batch.column(-1)))  # no text, or no hits so far
+            # leave out rows without id, and those without text or hits so far
+            batch = batch.filter(pc.and_(pc.is_valid(batch.column(0)), pc.is_valid(batch.column(-1))))
             ids = np.asarray(batch.column(0), np.int64)
             for first, last, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets, NOT_SPACE)
@@ -97,7 +98,6 @@ def _repeats(documents: DataFrame, length: int, part: int, hits: DataFrame | Non
     same = Window.partitionBy("part")
     return (
         documents.mapInArrow(run, "doc_id long, part long")
-        .filter("doc_id is not null")
         .withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
         .filter("first < last")
     )

@@ -69,23 +69,26 @@ def _subsets(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _nodes(documents: DataFrame, length: int) -> DataFrame:
-    """Per document with words: ``doc_id``, ``node`` (its set's fingerprint), the set's size
-    and its subsets."""
+    """Per document: ``doc_id``, ``node`` (its set's fingerprint), the set's size and its
+    subsets; all but ``doc_id`` are null if it has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
                 shingles, owner = shingle_sets(data, offsets, length)
-                if not len(owner):
-                    continue
                 texts, firsts, counts = np.unique(owner, return_index=True, return_counts=True)
-                node = mix(np.add.reduceat(mix(shingles), firsts)).view(np.int64)
-                subsets = pa.ListArray.from_arrays(
-                    np.arange(len(texts) + 1, dtype=np.int32) * SUBSETS, _subsets(shingles, firsts).ravel()
-                )
-                ids = batch.column(0)[first:last].take(pa.array(texts))
+                found = [pa.nulls(0, pa.int64()), pa.nulls(0, pa.int64()), pa.nulls(0, pa.list_(pa.int64()))]
+                if len(texts):
+                    node = mix(np.add.reduceat(mix(shingles), firsts)).view(np.int64)
+                    bounds = np.arange(len(texts) + 1, dtype=np.int32) * SUBSETS
+                    subsets = pa.ListArray.from_arrays(bounds, _subsets(shingles, firsts).ravel())
+                    found = [pa.array(node), pa.array(counts), subsets]
+                at = np.full(last - first, -1)
+                at[texts] = np.arange(len(texts))
+                at = pa.array(at, mask=at < 0)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(node), pa.array(counts), subsets], names=["doc_id", "node", "size", "subsets"]
+                    [batch.column(0)[first:last], *[column.take(at) for column in found]],
+                    names=["doc_id", "node", "size", "subsets"],
                 )
 
     return documents.mapInArrow(run, "doc_id long, node long, size long, subsets array<long>")
@@ -174,7 +177,8 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     Two documents are linked if their sets have a Jaccard similarity of 0.75 or more. Words
     are separated by ASCII white space, A-Z lower-cased. A text of fewer than
     ``shingle_words`` words is one shingle; a null or empty one has none and is linked with
-    nothing. Other columns are ignored. Intermediate tables go to the checkpoint folder.
+    nothing. Rows that repeat a ``doc_id`` are judged each on their own; other columns are
+    ignored. Intermediate tables go to the checkpoint folder.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "similar_groups")
@@ -185,7 +189,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     nodes = kept(_nodes(documents, shingle_words), "nodes")
-    distinct = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    distinct = nodes.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     # inverted lists that hold several nodes
     listed = nodes.join(distinct, ["node", "doc_id"]).select("node", F.explode("subsets").alias("list"))
@@ -238,14 +242,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         .join(joined, "component", "left")
         .withColumn("component", F.coalesce("whole", "component"))
     )
-    least = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = whole.join(least, "component").select("doc_id", "size", "component_id")
-    return (
-        documents.select("doc_id")
-        .join(grouped, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-        )
+    least = whole.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return whole.join(least, "component", "left").select(
+        "doc_id",
+        F.coalesce("size", F.lit(0)).alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
     )
