@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateseries.llm.words import ALPHANUMERIC, Words, find_words, mix, text_slices
+from rateseries.llm.words import ALPHANUMERIC, Words, bound_batches, find_words, mix, text_slices
 
 WINDOW_WORDS = 10
 
@@ -208,6 +208,7 @@ def contamination(text: Column, items: DataFrame, window: int = WINDOW_WORDS) ->
     null or empty text has no words and no hits; an item without words has no windows; an
     item without an id counts under the empty id; repeated items count once.
     """
+    bound_batches(items.sparkSession)
     context = items.sparkSession.sparkContext
     found = [_matcher(context.broadcast(automaton))(text) for automaton in automata(items, window)]
     return found[0] if len(found) == 1 else F.pandas_udf(_together, HITS)(F.array(*found))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateseries.llm.words import LOWER, text_slices
+from rateseries.llm.words import LOWER, bound_batches, text_slices
 from rateseries.session import new_run_dir
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -46,6 +46,7 @@ def fit(labelled: DataFrame, languages: Sequence[str] = LANGUAGES, sample_rows:
 
     Fits on about ``sample_rows`` rows at most, chosen by their text's hash.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.filter(F.col("lang").isin(*languages) & F.col("text").isNotNull())
     every = max(1, math.ceil(labelled.count() / sample_rows))
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("lang", "text")
@@ -116,6 +117,7 @@ def identify(
     looks most like none of the ``languages``. Equal probabilities go to the earlier one.
     """
     spark, n = texts.sparkSession, len(languages)
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def shares(text: pa.Array, said: pa.Array) -> pa.Array:

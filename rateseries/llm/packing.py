@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateseries.llm.words import bound_batches
+
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 64
 
@@ -120,6 +122,7 @@ def pack(
     their own. ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` and defaults to the
     environment variable TOKENIZER_DIR; the file's content travels with the tasks.
     """
+    bound_batches(documents.sparkSession)
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateseries.llm.words import NOT_SPACE, Words, find_words, mix, text_slices, window_hashes, window_starts
+from rateseries.llm.words import NOT_SPACE, Words, bound_batches, find_words, mix, text_slices, window_hashes, window_starts
 
 WINDOW_WORDS = 13
 
@@ -142,6 +142,7 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_WORDS) -> DataFram
     null and has no words; so does a text of fewer than ``length`` words stay whole. Rows
     that repeat a ``doc_id`` count as the same document; rows without one stay as they are.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     hits, before = None, 0
     for part in part_lengths(length):

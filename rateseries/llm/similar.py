@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateseries.llm.words import NOT_SPACE, find_words, mix, text_slices, window_hashes, window_starts
+from rateseries.llm.words import NOT_SPACE, bound_batches, find_words, mix, text_slices, window_hashes, window_starts
 from rateseries.session import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -181,6 +181,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ignored. Intermediate tables go to the checkpoint folder.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     folder = new_run_dir(spark, "similar_groups")
 
     def kept(rows: DataFrame, name: str) -> DataFrame:

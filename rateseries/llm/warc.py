@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateseries.llm.words import bound_batches
+
 #: Compressed bytes after which a new file starts.
 FILE_BYTES = 128 << 20
 #: Payloads from this size on are stored once.
@@ -94,6 +96,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     record without an id, and without ``url`` one without an address. Line breaks in a ``url`` are percent-encoded.
     """
     spark = pages.sparkSession
+    bound_batches(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()

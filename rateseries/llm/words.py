@@ -14,8 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 16
+
+#: Texts that Spark hands to a Python worker at once, unless a single one is longer.
+BATCH_BYTES = 4 << 20
 
 #: Bytes that belong to words: everything but ASCII white space.
 NOT_SPACE = np.ones(256, bool)
@@ -34,6 +38,11 @@ _INVERSE = np.uint64(pow(int(_RADIX), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand over texts by ``BATCH_BYTES``, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 class Words(NamedTuple):
     """Words of consecutive texts. Text i has words ``bounds[i]:bounds[i + 1]``."""
 
@@ -62,9 +71,9 @@ _tables: list[np.ndarray] = []
 
 def _power_tables(n: int) -> list[np.ndarray]:
     if not _tables or len(_tables[0]) < n:
-        n = max(n, SLICE_BYTES + 1)
+        n = max(n, 4 * SLICE_BYTES)
         tables = [_powers(_RADIX, n), _powers(_INVERSE, n)]
-        if n > 4 * SLICE_BYTES:  # one very long text: don't keep tables of its size
+        if n > 16 * SLICE_BYTES:  # one very long text: don't keep tables of its size
             return tables
         _tables[:] = tables
     return _tables
