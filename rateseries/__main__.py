@@ -3,6 +3,10 @@
     python -m rateseries daily_fx_load /data/fx --output /data/out/daily_fx_load
     spark-submit --py-files rateseries.zip rateseries/__main__.py daily_fx_load /data/fx
 
+With ``--store`` the loads keep what they append, so that the next run loads only what is new:
+
+    python -m rateseries daily_fx_load /data/fx --store /data/store/observations
+
 The job's rows are written as Parquet to ``--output`` (a folder that must not exist yet) or,
 without it, the first ``--show`` rows are printed.
 """
@@ -38,10 +42,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the rows as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--store", help="folder that a load appends to and later runs go on from")
     args = parser.parse_args(argv)
+    if args.store and "store_dir" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} does not append to a store")
 
     spark = build_session(master=args.master, app_name=f"rateseries-{args.job}")
-    rows = available[args.job](spark, args.tables_dir)
+    rows = available[args.job](spark, args.tables_dir, *([args.store] if args.store else []))
     if args.output:
         rows.write.mode("errorifexists").parquet(args.output)
         print(f"{args.job}: wrote {spark.read.parquet(args.output).count()} rows to {args.output}")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID
-from rateseries.operators.cursor import resolve_cursor
 from rateseries.operators.pairs import currency_items, pair_observations
 from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, reports
 from rateseries.schemas import INDX_GRANULARITY_ITEM, PARSED_QUOTES, QUARANTINE
@@ -21,9 +20,12 @@ from rateseries.sources.store import AppendOnlyTable, ObservationStore
 from rateseries.sources.tables import Tables
 
 
-def _appendable_store(spark: SparkSession, tables: Tables, job: str) -> ObservationStore:
-    """The given observations plus a fresh partitioned folder this run appends to."""
-    root = f"{new_run_dir(spark, job)}/indx_index_data"
+def _appendable_store(
+    spark: SparkSession, tables: Tables, job: str, store_dir: str | None = None
+) -> ObservationStore:
+    """The given observations plus the partitioned folder that this run appends to:
+    ``store_dir``, which later runs go on from, or else a fresh one."""
+    root = store_dir or f"{new_run_dir(spark, job)}/indx_index_data"
     return ObservationStore(root, (tables.location("indx_index_data"),))
 
 
@@ -48,24 +50,24 @@ def _pair_store_rows(tables: Tables) -> DataFrame:
 # ------------------------------------------------------------------- loads
 
 
-def daily_fx_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_fx_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Daily load: append the pair observations of quotes newer than the series cursor."""
     t = Tables(spark, tables_dir)
-    store = _appendable_store(spark, t, "daily_fx_load")
+    store = _appendable_store(spark, t, "daily_fx_load", store_dir)
     return loads.daily_fx_load(spark, t.feed(), currency_items(t.items()), store)
 
 
-def daily_catchup_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_catchup_replay(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Catch-up: the daily load once per quote date after the cursor, in date order."""
     t = Tables(spark, tables_dir)
-    store = _appendable_store(spark, t, "daily_catchup_replay")
+    store = _appendable_store(spark, t, "daily_catchup_replay", store_dir)
     return loads.daily_catchup_replay(spark, t.feed(), currency_items(t.items()), store)
 
 
-def append_missing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_missing_keys(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Key-diff load: append pair rows whose (item, date) the pair series lacks."""
     t = Tables(spark, tables_dir)
-    store = _appendable_store(spark, t, "append_missing_keys")
+    store = _appendable_store(spark, t, "append_missing_keys", store_dir)
     return loads.append_missing_keys(spark, t.feed(), currency_items(t.items()), store)
 
 
@@ -205,7 +207,8 @@ def daily_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per quote date up to the cursor: expected, stored and missing pair items."""
     t = Tables(spark, tables_dir)
     observations = t.observations()
-    cursor = resolve_cursor(observations, PAIR_SERIES_ID)
+    stored = observations.filter(F.col("index_id") == PAIR_SERIES_ID)
+    cursor = stored.agg(F.max("data_timestamp")).first()[0]
     return audits.daily_load_reconciliation(
         t.feed(), currency_items(t.items()), observations, cursor
     )

@@ -11,18 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A currency code: three upper-case letters or digits, after trimming and upper-casing.
-CODE_PATTERN = r"^[A-Z0-9]{3}$"
+# ``\z`` is the very end of the text; ``$`` would also accept a line break after it.
+CODE_PATTERN = r"^[A-Z0-9]{3}\z"
 
 # Date layouts the vendor uses, as (pattern the text must match, datetime format).
 DATE_LAYOUTS: tuple[tuple[str, str], ...] = (
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{4}/\d{2}/\d{2}$", "yyyy/MM/dd"),
-    (r"^\d{8}$", "yyyyMMdd"),
+    (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd"),
+    (r"^\d{4}/\d{2}/\d{2}\z", "yyyy/MM/dd"),
+    (r"^\d{8}\z", "yyyyMMdd"),
 )
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  Thousands separators, NaN and infinities do not match.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

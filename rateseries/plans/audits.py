@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateseries.config import BASE_CURRENCY, CURRENCY_LEVEL_ID, DENYLIST, PAIR_SERIES_ID
-from rateseries.functions.codes import is_denylisted
+from rateseries.functions.codes import is_denylisted, per_base_ticker, to_base_ticker
 from rateseries.functions.text import collated_key
 from rateseries.operators.joins import broadcast_if_small
 from rateseries.operators.pairs import (
     allowed_quotes,
     level_items,
     pair_observations,
-    unpivot_pairs,
 )
 from rateseries.plans.backfill import active_allowed_currencies
 from rateseries.plans.sql import (
@@ -133,15 +132,17 @@ FROM k GROUP BY index_id HAVING sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) > 0
 """
 
 
-def approx_item_coverage(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per series and year: approximate distinct items (HyperLogLog++, relative standard
-    deviation ``rsd``) and the exact row count.  The sketches merge across tasks, so the cost
+def approx_item_coverage(observations: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per series and year: approximate distinct items (a HyperLogLog sketch of
+    ``2 ** sketch_bits`` cells, exact for small groups) and the exact row count.  The sketches merge across tasks, so the cost
     is one pass and a shuffle of small sketches."""
     return (
         observations.withColumn("data_year", F.year("data_timestamp"))
         .groupBy("index_id", "data_year")
         .agg(
-            F.approx_count_distinct("granularity_item_id", rsd).cast("double").alias("n_items_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("granularity_item_id", sketch_bits))
+            .cast("double")
+            .alias("n_items_approx"),
             F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         )
     )
@@ -187,6 +188,26 @@ WHERE p.last_date < c.c
 """
 
 
+def feed_tickers(feed: DataFrame, denylist: Sequence[str] = DENYLIST) -> DataFrame:
+    """Both tickers of each allowed code: ``direction``, ``granularity1`` and the number of
+    quotes. Codes are counted first, so the scan reads no other column."""
+    code = F.col("iso_currency")
+    return (
+        allowed_quotes(feed, denylist)
+        .groupBy(code)
+        .agg(F.count(F.lit(1)).alias("n_quotes"))
+        .select(
+            "n_quotes",
+            F.inline(
+                F.array(
+                    F.struct(F.lit("to_usd").alias("direction"), to_base_ticker(code).alias("granularity1")),
+                    F.struct(F.lit("per_usd").alias("direction"), per_base_ticker(code).alias("granularity1")),
+                )
+            ),
+        )
+    )
+
+
 def items_without_history(
     feed: DataFrame,
     items: DataFrame,
@@ -198,9 +219,9 @@ def items_without_history(
     """Currency items the feed would fill but that have no stored row in the series, with
     the number of feed quotes giving their ticker."""
     tickers = (
-        unpivot_pairs(allowed_quotes(feed, denylist))
+        feed_tickers(feed, denylist)
         .groupBy("granularity1")
-        .agg(F.count(F.lit(1)).alias("n_feed_quotes"))
+        .agg(F.sum("n_quotes").alias("n_feed_quotes"))
     )
     stored_items = (
         observations.filter(F.col("index_id") == index_id).select("granularity_item_id").distinct()
@@ -235,13 +256,17 @@ def daily_load_reconciliation(
     index_id: int = PAIR_SERIES_ID,
 ) -> DataFrame:
     """Per quote date up to ``cursor``: items the feed implies, items stored, items missing.
+    Without a cursor, as for an empty series, there are no rows.
 
     Expected and stored keys are tagged and stacked, then grouped by (date, item) and by date;
     this replaces a full outer join and keeps every step partially aggregated.
     """
-    upto = F.col("data_timestamp") <= F.lit(cursor)
+    cursor = F.lit(cursor).cast("date")
+    upto = F.col("data_timestamp") <= cursor
+    rate = F.lit(None).cast("double")  # only codes and dates count
+    quoted = feed.filter(F.col("date") <= cursor).select("iso_currency", "date").distinct()
     expected = (
-        pair_observations(feed.filter(F.col("date") <= F.lit(cursor)), dim, index_id)
+        pair_observations(quoted.withColumns({"exch_rate_usd": rate, "exch_rate_per_usd": rate}), dim, index_id)
         .select("data_timestamp", "granularity_item_id", F.lit(1).alias("e"), F.lit(0).alias("s"))
     )
     stored = (
@@ -442,7 +467,7 @@ def unmatched_tickers(
     denylist: Sequence[str] = DENYLIST,
 ) -> DataFrame:
     """Distinct allowed feed tickers no currency item has: what the daily load drops."""
-    tickers = unpivot_pairs(allowed_quotes(feed, denylist)).select("granularity1").distinct()
+    tickers = feed_tickers(feed, denylist).select("granularity1").distinct()
     known = broadcast_if_small(level_items(items, level_id).select("granularity1").distinct())
     return tickers.join(known, "granularity1", "left_anti")
 
@@ -463,7 +488,7 @@ def ticker_catalog(
     Displayed with ``to_usd`` first, then by ticker.
     """
     tickers = (
-        unpivot_pairs(allowed_quotes(feed, denylist), with_direction=True)
+        feed_tickers(feed, denylist)
         .select("direction", "granularity1")
         .distinct()
     )

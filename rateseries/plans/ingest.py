@@ -61,11 +61,10 @@ def raw_quote_ingest(
     """Validates raw lines, appends rejects to ``quarantine`` and accepted quotes to
     ``quotes``, and returns the accepted rows.
 
-    The validated lines are checkpointed once (to the shared checkpoint folder) so both
-    outputs come from one parse of the input, and the rows returned are exactly the rows
-    appended, even if an executor is lost and tasks are re-run.
+    Parsing gives the same rows each time, so each output reads and parses the lines anew
+    rather than from a stored copy.
     """
-    validated = validate_lines(raw).checkpoint(eager=True)
+    validated = validate_lines(raw)
     quarantine.append(rejected_lines(validated))
     accepted = accepted_quotes(validated)
     quotes.append(accepted)

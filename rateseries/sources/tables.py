@@ -26,6 +26,12 @@ class Tables:
             raise ValueError("catalog tables have no file location")
         return f"{self.root}/{name}.parquet"
 
+    def stream_location(self, name: str) -> str:
+        """``location`` as a pattern, by which a file stream reads a single file as well as a
+        folder of part files."""
+        path = self.location(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def read(self, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
         if self.root is None:

@@ -47,9 +47,8 @@ def stream_cursor(spark: SparkSession, store: ObservationStore, state_dir: str,
     if row is not None:
         return row[0]
     cursor = store_cursor(spark, store, index_id)
-    spark.createDataFrame([(cursor,)], CURSOR_SCHEMA).coalesce(1).write.mode(
-        "errorifexists"
-    ).parquet(path)
+    # Appending also works where an earlier start was stopped before it committed its cursor.
+    spark.createDataFrame([(cursor,)], CURSOR_SCHEMA).coalesce(1).write.mode("append").parquet(path)
     return cursor
 
 
@@ -72,10 +71,10 @@ def start_fx_load_stream(
     """
     cursor = stream_cursor(spark, store, state_dir, index_id)
     rows = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
-    # Each micro-batch's load time, as wall-clock time in the session zone (UTC with the
-    # recommended settings), like the batch loads' stamps.
+    # Each micro-batch's load time in UTC, like the batch loads' stamps.
+    local = F.current_timestamp().cast("timestamp_ntz")
     stamped = with_data_year(
-        rows.withColumn("createdate", F.current_timestamp().cast("timestamp_ntz"))
+        rows.withColumn("createdate", F.convert_timezone(None, F.lit("UTC"), local))
     )
     writer = (
         stamped.writeStream.format("parquet")
@@ -108,7 +107,7 @@ def streaming_fx_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{run}/stream_output"
     query = start_fx_load_stream(
         spark,
-        feed_stream(spark, tables_dir, "fx_rates_usd.parquet"),
+        feed_stream(spark, tables.stream_location("fx_rates_usd")),
         currency_items(tables.items()),
         store,
         f"{run}/state",

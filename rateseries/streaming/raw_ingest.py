@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rateseries.plans.ingest import accepted_quotes, rejected_lines, validate_lines
 from rateseries.schemas import FX_RATES_RAW, PARSED_QUOTES
 from rateseries.session import new_run_dir
+from rateseries.sources.tables import Tables
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -78,7 +79,7 @@ def streaming_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_raw_ingest")
     quotes_dir, quarantine_dir = f"{run}/fx_quotes", f"{run}/fx_quarantine"
     query = start_raw_ingest_stream(
-        raw_stream(spark, tables_dir, "fx_rates_raw.parquet"),
+        raw_stream(spark, Tables(spark, tables_dir).stream_location("fx_rates_raw")),
         quotes_dir,
         quarantine_dir,
         f"{run}/checkpoint",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from rateseries.__main__ import jobs, main
 
 
@@ -10,6 +12,20 @@ def test_every_job_is_available_by_name():
     assert {"daily_fx_load", "dedup_latest_versions", "streaming_fx_load", "raw_quote_ingest"} <= names
 
 
+def test_a_second_load_into_the_same_store_appends_nothing(spark, data_root, scratch):
+    loaded = []
+    for run in ("first", "second"):
+        args = [f"{data_root}/sf0.001", "--store", f"{scratch}/store", "--output", f"{scratch}/{run}"]
+        assert main(["daily_fx_load", *args]) == 0
+        loaded.append(spark.read.parquet(f"{scratch}/{run}").count())
+    assert loaded[0] > 0 and loaded[1] == 0
+
+
+def test_only_loads_take_a_store(data_root, scratch):
+    with pytest.raises(SystemExit):
+        main(["named_currencies", data_root, "--store", scratch])
+
+
 def test_cli_writes_job_rows(spark, data_root, scratch, capsys):
     out = f"{scratch}/rows"
     assert main(["named_currencies", f"{data_root}/sf0.001", "--output", out]) == 0

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from rateseries import entrypoints
 from rateseries.operators.pairs import currency_items, pair_observations
 from rateseries.schemas import INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
 from rateseries.plans.ingest import accepted_quotes, validate_lines
 from rateseries.sources.store import ObservationStore
 from rateseries.sources.tables import Tables
 from rateseries.streaming import fx_load, raw_ingest
+from tests.helpers import rows_of_spark
 
 # Feed files below are made up for the tests.
 D = dt.date
@@ -71,3 +75,22 @@ def test_replayed_ingest_batch_replaces_its_earlier_attempt(spark, data_root, sc
     got = raw_ingest.read_ingested(spark, quotes).count()
     assert got == accepted_quotes(validate_lines(raw)).count()
     assert spark.read.parquet(quarantine).count() == raw.count() - got
+
+
+@pytest.mark.parametrize("job, batch_job", [
+    (fx_load.streaming_fx_load, entrypoints.daily_fx_load),
+    (raw_ingest.streaming_raw_ingest, entrypoints.raw_quote_ingest),
+])
+def test_streams_read_tables_of_several_files(spark, data_root, scratch, job, batch_job):
+    for name in ("fx_rates_usd", "fx_rates_raw", "indx_granularity_item", "indx_index_data"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    want = rows_of_spark(batch_job(spark, scratch))
+    assert want and rows_of_spark(job(spark, scratch)) == want
+
+
+def test_a_start_stopped_before_its_cursor_was_saved_can_be_repeated(spark, scratch):
+    os.makedirs(f"{scratch}/state/cursor/_temporary/0")
+    store = ObservationStore(f"{scratch}/store")
+    first = fx_load.stream_cursor(spark, store, f"{scratch}/state")
+    assert fx_load.stream_cursor(spark, store, f"{scratch}/state") == first
