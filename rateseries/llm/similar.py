@@ -9,8 +9,8 @@ components.
    large group at the cost of one comparison for each member, and leaves each member's
    difference from the centre, which is small for near copies.
 4. Where nodes of one centre are still in different components, those outside the largest
-   component are compared with the rest through inverted lists of the differences. Only
-   links between components come out, never the pairs of a group.
+   component are compared with the rest through inverted lists of the differences, in blocks
+   of bounded size. Only links between components come out, never the pairs of a group.
 
 Every link is decided on the whole sets.
 """
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ PERCENT = 75
 #: Min-hashes in a subset, and subsets of each node.
 SUBSET, SUBSETS = 5, 64
 
+#: Nodes of one centre that a task compares with as many others at once.
+BLOCK_NODES = 1 << 14
+
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, (SUBSETS, SUBSET), dtype=np.uint32) * 2 + 1
 
 
@@ -113,31 +117,67 @@ def _similar(common, sizes):
     return 100 * common >= PERCENT * (sizes - common)
 
 
-def _missed_links(group: pa.Table) -> pa.Table:
-    """Links between components among the nodes compared with one centre.
+def _missed_links(block: pa.Table) -> pa.Table:
+    """Links to other components from the nodes of a block that seek them.
 
-    With c the centre and each set given by what it lacks of c and has beyond it, two sets x
-    and y have ``|c| - lacks(x) - lacks(y) + |difference(x) & difference(y)|`` in common.
+    All nodes of a block were compared with one centre. With c the centre and each set given by
+    what it lacks of c and has beyond it, two sets x and y have
+    ``|c| - lacks(x) - lacks(y) + |difference(x) & difference(y)|`` in common.
     """
-    size, lacks, component = (group[name].to_numpy() for name in ("size", "lacks", "component"))
-    centre = group["centre_size"][0].as_py()
-    difference = group["difference"].combine_chunks()
-    bounds = np.concatenate([[0], np.cumsum(difference.value_lengths().to_numpy(zero_copy_only=False))])
-    _, element = np.unique(difference.flatten().to_numpy(), return_inverse=True)
-    holders = np.repeat(np.arange(len(size)), np.diff(bounds))[np.argsort(element, kind="stable")]
-    ends = np.cumsum(np.bincount(element)) if len(element) else element
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    names, counts = np.unique(component, return_counts=True)
+    centre, seeks = block["centre_size"][0].as_py(), block["seeks"]
+    seekers, others = block.filter(seeks), block.filter(pc.invert(seeks))
+    size, lacks, component = (others[name].to_numpy() for name in ("size", "lacks", "component"))
+
+    def elements(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        difference = rows["difference"].combine_chunks()
+        return difference.flatten().to_numpy(), difference.value_lengths().to_numpy(zero_copy_only=False)
+
+    listed, lengths = elements(others)
+    order = np.argsort(listed, kind="stable")
+    listed, holders = listed[order], np.repeat(np.arange(len(size)), lengths)[order]
+    sought, lengths = elements(seekers)
+    starts, ends = np.searchsorted(listed, sought, "left"), np.searchsorted(listed, sought, "right")
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
     found = set()
-    for x in np.flatnonzero(component != names[counts.argmax()]):
-        lists = [holders[starts[e] : ends[e]] for e in element[bounds[x] : bounds[x + 1]]]
+    for i, x in enumerate(seekers.select(["size", "lacks", "component"]).to_pylist()):
+        lists = [holders[starts[e] : ends[e]] for e in range(bounds[i], bounds[i + 1])]
         shared = np.bincount(np.concatenate(lists), minlength=len(size)) if lists else 0
-        common = centre - lacks[x] - lacks + shared
-        linked = _similar(common, size[x] + size) & (component != component[x])
-        found |= {(component[x], other) for other in np.unique(component[linked])}
+        common = centre - x["lacks"] - lacks + shared
+        linked = _similar(common, x["size"] + size) & (component != x["component"])
+        found |= {(x["component"], other) for other in np.unique(component[linked]).tolist()}
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
+def _blocks(apart: DataFrame, block_nodes: int) -> DataFrame:
+    """The nodes of each centre that has several components, in blocks (``row``, ``column``) of
+    about ``block_nodes`` nodes and as many that seek links: those outside the centre's largest
+    component. Each seeking node meets each other node of its centre in one block."""
+    parts = apart.groupBy("centre", "component").agg(F.count("*").alias("n"))
+    several = (
+        parts.groupBy("centre")
+        .agg(
+            F.max_by("component", F.struct("n", "component")).alias("largest"),
+            F.ceil(F.sum("n") / block_nodes).alias("rows"),
+            F.ceil((F.sum("n") - F.max("n")) / block_nodes).alias("columns"),
+        )
+        .filter("columns > 0")
+    )
+    row = F.pmod(F.xxhash64("node"), "rows")
+    column = F.pmod(F.xxhash64("node", F.lit("column")), "columns")
+
+    def place(row, column, seeks: bool):
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks"))
+
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: place(row, c, False))
+    seeking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: place(r, column, True))
+    places = F.when(F.col("component") == F.col("largest"), met).otherwise(F.concat(met, seeking))
+    return (
+        apart.join(several, "centre")
+        .withColumn("place", F.explode(places))
+        .select("centre", "place.*", "component", "size", "centre_size", "lacks", "difference")
+    )
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node of ``links`` (``a``, ``b``).
 
@@ -170,7 +210,9 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     return before
 
 
-def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def similar_groups(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """Per row of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` (the size
     of its set) and ``component_id``, the smallest ``doc_id`` that links lead to.
 
@@ -225,10 +267,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
     # what the first scan left apart
     apart = compared.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = apart.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     more = (
-        apart.join(mixed.filter("low < high").select("centre"), "centre")
-        .groupBy("centre")
+        _blocks(apart, block_nodes)
+        .groupBy("centre", "row", "column")
         .applyInArrow(_missed_links, "a long, b long")
         .distinct()
     )

@@ -1,7 +1,8 @@
+import random
 from collections import defaultdict
 from itertools import combinations
 
-from tests.llm.brute import NOT_SPACE, documents, lower, windows
+from tests.llm.brute import NOT_SPACE, documents, lower, text, windows
 
 from rateseries.llm.similar import similar_groups
 
@@ -34,5 +35,16 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
 
 
+def test_chains_of_similar_documents_in_small_blocks(spark):
+    """Neighbours in a chain are similar, its ends are not; blocks smaller than a chain find every link."""
+    rng = random.Random(4)
+    rows = []
+    for chain in range(4):
+        words = text(rng, 260, 10_000).split(" ")
+        rows += [(100 * chain + i, " ".join(words[4 * i : 4 * i + 80])) for i in range(40)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), block_nodes=3)
+    assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
