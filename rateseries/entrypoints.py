@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID
 from rateseries.operators.pairs import currency_items, pair_observations
-from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, reports
+from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, rates, reports
 from rateseries.schemas import INDX_GRANULARITY_ITEM, PARSED_QUOTES, QUARANTINE
 from rateseries.session import new_run_dir
 from rateseries.sources.store import AppendOnlyTable, ObservationStore
@@ -25,8 +25,10 @@ def _appendable_store(
 ) -> ObservationStore:
     """The given observations plus the partitioned folder that this run appends to:
     ``store_dir``, which later runs go on from, or else a fresh one."""
-    root = store_dir or f"{new_run_dir(spark, job)}/indx_index_data"
-    return ObservationStore(root, (tables.location("indx_index_data"),))
+    sources = (tables.location("indx_index_data"),)
+    if store_dir:
+        return ObservationStore.open(spark, store_dir, sources, rewritable=True)
+    return ObservationStore(f"{new_run_dir(spark, job)}/indx_index_data", sources, rewritable=True)
 
 
 def _owned_store(spark: SparkSession, tables: Tables, job: str) -> ObservationStore:
@@ -97,21 +99,27 @@ def add_sentinel_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- maintenance
 
 
-def dedup_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedup_latest_versions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep the newest version of each observation of series 4884 and 4789."""
     t = Tables(spark, tables_dir)
-    store = _appendable_store(spark, t, "dedup_latest_versions")
-    store = store.take_over(spark, maintenance.DEDUP_SERIES)
+    store = _appendable_store(spark, t, "dedup_latest_versions", store_dir)
     return maintenance.dedup_latest_versions(spark, store)
 
 
-def reload_and_keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reload_and_keep_latest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Reload pair rates after the hand-set cursor and keep the newest versions."""
     t = Tables(spark, tables_dir)
-    store = _appendable_store(spark, t, "reload_and_keep_latest").take_over(spark, [PAIR_SERIES_ID])
+    store = _appendable_store(spark, t, "reload_and_keep_latest", store_dir)
     return maintenance.reload_and_keep_latest(spark, t.feed(), currency_items(t.items()), store)
 
 
+def nightly_store_update(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Nightly upkeep: add new, late and newly matched quotes, then keep the newest versions."""
+    t = Tables(spark, tables_dir)
+    store = _appendable_store(spark, t, "nightly_store_update", store_dir)
+    return maintenance.nightly_store_update(spark, t.feed(), currency_items(t.items()), store)
+
+
 def store_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the store partitioned by series and year; return the rows read back."""
     t = Tables(spark, tables_dir)
@@ -168,6 +176,43 @@ def drop_denylisted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.drop_denylisted_items(Tables(spark, tables_dir).currencies())
 
 
+def onboard_new_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the pair items that currencies lack and load their whole quote history."""
+    t = Tables(spark, tables_dir)
+    items = AppendOnlyTable(
+        INDX_GRANULARITY_ITEM,
+        f"{new_run_dir(spark, 'onboard_new_currencies')}/indx_granularity_item",
+        (t.location("indx_granularity_item"),),
+    )
+    store = _appendable_store(spark, t, "onboard_new_currencies")
+    return loads.onboard_new_currencies(spark, t.feed(), t.currencies(), items, store)
+
+
+# ------------------------------------------------------------------- rates
+
+
+def business_day_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A rate of every pair for every business day, the last known one where none was quoted."""
+    t = Tables(spark, tables_dir)
+    return rates.business_day_rates(t.observations(), t.items())
+
+
+def monthly_translation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing and average rate of every pair and month."""
+    t = Tables(spark, tables_dir)
+    return rates.monthly_translation_rates(t.observations(), t.items())
+
+
+def rate_move_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rate's move as a multiple of the pair's usual move."""
+    return rates.rate_move_scores(Tables(spark, tables_dir).observations())
+
+
+def store_as_known_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole store as it stood at the report's moment."""
+    return rates.store_as_known_at(Tables(spark, tables_dir).observations())
+
+
 # ------------------------------------------------------------------- audits
 
 

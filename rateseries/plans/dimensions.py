@@ -117,6 +117,31 @@ WHERE granularity1 NOT IN (
 """
 
 
+def missing_pair_items(
+    currencies: DataFrame,
+    items: DataFrame,
+    level_id: int = CURRENCY_LEVEL_ID,
+    denylist: Sequence[str] = DENYLIST,
+    base: str = BASE_CURRENCY,
+) -> DataFrame:
+    """One new item for each pair ticker of an active, allowed currency that has none. Of several
+    names of a currency the first in order describes it."""
+    code = F.col("iso_currency")
+    named = (
+        active_allowed_currencies(currencies, denylist)
+        .filter(code != base)
+        .groupBy(code)
+        .agg(F.coalesce(F.min("currency_desc"), F.lit("")).alias("name"))
+    )
+    to_base = F.struct(
+        to_base_ticker(code, base).alias("granularity1"), F.concat("name", F.lit(f" to {base}")).alias("description")
+    )
+    per_base = F.struct(
+        per_base_ticker(code, base).alias("granularity1"), F.concat(F.lit(f"{base} to "), "name").alias("description")
+    )
+    return _new_items(named.select(F.inline(F.array(to_base, per_base))), items, level_id)
+
+
 def insert_items(spark: SparkSession, table: AppendOnlyTable, new_items: DataFrame) -> DataFrame:
     """Inserts seeded items into the item table and returns them read back.
 

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID, SENTINEL_ROW
-from rateseries.operators.cursor import store_cursor
+from rateseries.operators.cursor import resolve_cursor, store_cursor
 from rateseries.operators.joins import anti_join, merge_suffixed
 from rateseries.operators.pairs import pair_observations
 from rateseries.operators.rows import insert_values
 from rateseries.operators.setops import union_distinct, union_tagged
-from rateseries.plans.sql import PAIR_CURSOR_SQL, PAIR_OBSERVATIONS_SQL
-from rateseries.sources.store import ObservationStore, load_time_literal
+from rateseries.plans.dimensions import insert_items, missing_pair_items
+from rateseries.plans.sql import ACTIVE_ALLOWED_MAP_SQL, ALLOWED_PAIRS_SQL, PAIR_CURSOR_SQL, PAIR_OBSERVATIONS_SQL
+from rateseries.sources.store import AppendOnlyTable, ObservationStore, load_time_literal
 
 FACT_COLUMNS = ["index_id", "granularity_item_id", "data_timestamp", "data_value"]
 
@@ -67,6 +68,60 @@ WHERE o.data_timestamp > {PAIR_CURSOR_SQL}
 """
 
 
+def daily_fx_load_into_table(
+    spark: SparkSession,
+    feed: DataFrame,
+    dim: DataFrame,
+    table: str,
+    index_id: int = PAIR_SERIES_ID,
+    load_time: dt.datetime | None = None,
+) -> None:
+    """The daily load into a catalog table of observations, known by its name.
+
+    The cursor is read from the table, so that each run goes on where the last one ended.
+    Columns are matched by name, whatever their order in the table.
+    """
+    stored = spark.read.table(table)
+    cursor = resolve_cursor(stored, index_id)
+    rows = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
+    rows = rows.withColumn("createdate", load_time_literal(load_time or now()))
+    rows.select(*stored.columns).write.insertInto(table)
+
+
+def onboard_new_currencies(
+    spark: SparkSession,
+    feed: DataFrame,
+    currencies: DataFrame,
+    items: AppendOnlyTable,
+    store: ObservationStore,
+    index_id: int = PAIR_SERIES_ID,
+) -> DataFrame:
+    """Creates the pair items that active currencies lack and loads their whole quote history,
+    which lies before the daily load's cursor. Returns the observations with their tickers.
+
+    A second run finds no missing items and returns nothing. If a run stops after it created
+    items, the key-diff load brings in their history.
+    """
+    added = insert_items(spark, items, missing_pair_items(currencies, items.read(spark)))
+    added = added.select(F.col("id").alias("granularity_item_id"), "granularity1")
+    stamp = now()
+    store.append(pair_observations(feed, added, index_id), stamp)
+    return store.loaded_at(spark, stamp, index_id).join(added, "granularity_item_id").select(
+        "index_id", "granularity_item_id", "granularity1", "data_timestamp", "data_value"
+    )
+
+
+# The expected rows without their new item ids.
+ONBOARD_NEW_CURRENCIES_ROWS_SQL = f"""
+SELECT CAST(4884 AS BIGINT) AS index_id, p.granularity1, p.data_timestamp, p.data_value
+FROM ({ALLOWED_PAIRS_SQL}) p
+WHERE p.granularity1 IN (
+    SELECT unnest([iso_currency || 'USD', 'USD' || iso_currency])
+    FROM ({ACTIVE_ALLOWED_MAP_SQL}) m WHERE iso_currency <> 'USD')
+  AND p.granularity1 NOT IN (SELECT granularity1 FROM indx_granularity_item WHERE granularity_level_id = 58)
+"""
+
+
 def daily_catchup_replay(
     spark: SparkSession,
     feed: DataFrame,

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rateseries.config import NAME_SERIES_ID, PAIR_SERIES_ID
 from rateseries.operators.pairs import pair_observations
-from rateseries.operators.versions import keep_latest
-from rateseries.plans.loads import FACT_COLUMNS, now
+from rateseries.operators.versions import OBSERVATION_KEY, keep_latest
+from rateseries.plans.loads import FACT_COLUMNS, missing_keys, now
 from rateseries.plans.sql import PAIR_OBSERVATIONS_SQL
-from rateseries.sources.store import ObservationStore
+from rateseries.sources.store import ObservationStore, load_time_literal
 
 DEDUP_SERIES: tuple[int, ...] = (PAIR_SERIES_ID, NAME_SERIES_ID)
 
@@ -30,8 +30,7 @@ def dedup_latest_versions(
     """
     ids = [int(i) for i in index_ids]
     survivors = keep_latest(store.read(spark, ids))
-    store.rewrite_series(survivors, ids)
-    return store.read(spark)
+    return store.rewrite_series(survivors, ids).read(spark)
 
 
 DEDUP_LATEST_VERSIONS_SQL = """
@@ -65,15 +64,14 @@ def reload_and_keep_latest(
     version.  The series is then rewritten with one row per (item, date).  Returns the
     surviving rows of the series.
     """
-    latest_stored = (
-        store.read(spark, [index_id]).agg(F.max("createdate")).first()[0]
-    )
+    stored = store.read(spark, [index_id])
+    latest_stored = store.read(spark).agg(F.max("createdate")).first()[0]
     stamp = now()
     if latest_stored is not None and stamp <= latest_stored:
         stamp = latest_stored + dt.timedelta(microseconds=1)
-    reload_rows = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
-    store.append(reload_rows, stamp)
-    store.rewrite_series(keep_latest(store.read(spark, [index_id])), [index_id])
+    reloaded = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
+    versions = stored.unionByName(reloaded.withColumn("createdate", load_time_literal(stamp)))
+    store = store.rewrite_series(keep_latest(versions), [index_id])
     return store.read(spark, [index_id]).select(*FACT_COLUMNS)
 
 
@@ -95,6 +93,48 @@ SELECT index_id, granularity_item_id, data_timestamp, data_value FROM (
 WHERE rn = 1
 """
 
+def nightly_store_update(
+    spark: SparkSession,
+    feed: DataFrame,
+    dim: DataFrame,
+    store: ObservationStore,
+    index_id: int = PAIR_SERIES_ID,
+    load_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Nightly upkeep: adds every quote whose item and date are not stored yet, whether new, late
+    or of a new item, and keeps the newest version of each observation.
+
+    Stored values are never replaced by quotes. Of repeated quotes for a new key the greatest
+    value is kept. Running it again changes nothing. Returns the series afterwards.
+    """
+    stored = store.read(spark, [index_id])
+    added = (
+        missing_keys(spark, feed, dim, stored, index_id)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(F.max("data_value").alias("data_value"))
+        .withColumn("createdate", load_time_literal(load_time or now()))
+    )
+    store = store.rewrite_series(keep_latest(stored).unionByName(added), [index_id])
+    return store.read(spark, [index_id]).select(*FACT_COLUMNS)
+
+
+NIGHTLY_STORE_UPDATE_SQL = f"""
+SELECT index_id, granularity_item_id, data_timestamp, data_value FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY granularity_item_id, data_timestamp
+    ORDER BY createdate DESC NULLS LAST, data_value DESC NULLS LAST) AS rn
+  FROM indx_index_data WHERE index_id = 4884) v
+WHERE rn = 1
+UNION ALL
+SELECT o.index_id, o.granularity_item_id, o.data_timestamp, max(o.data_value)
+FROM ({PAIR_OBSERVATIONS_SQL}) o
+WHERE NOT EXISTS (
+  SELECT 1 FROM indx_index_data s
+  WHERE s.index_id = 4884 AND s.granularity_item_id = o.granularity_item_id
+    AND s.data_timestamp = o.data_timestamp)
+GROUP BY ALL
+"""
+
 
 STORE_PARTITIONED_WRITE_SQL = """
 SELECT index_id, granularity_item_id, data_timestamp, data_value, createdate,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rateseries.schemas import INDX_INDEX_DATA
+from rateseries.session import new_run_dir
 
 PARTITION_COLUMNS = ("index_id", "data_year")
 
@@ -30,6 +31,15 @@ STORED_SCHEMA = T.StructType(INDX_INDEX_DATA.fields + [T.StructField("data_year"
 
 OBSERVATION_COLUMNS = INDX_INDEX_DATA.fieldNames()
 
+# Kept beside ``root``: which series were rewritten, and the staged copy of an unfinished rewrite.
+REWRITES = T.StructType(
+    [
+        T.StructField("index_id", T.LongType()),
+        T.StructField("staged", T.StringType()),
+        T.StructField("at", T.TimestampNTZType()),
+    ]
+)
+
 
 def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
@@ -88,6 +98,25 @@ class ObservationStore:
     rewritable: bool = False
     owned_series: tuple[int, ...] = field(default_factory=tuple)
 
+    @classmethod
+    def open(
+        cls, spark: SparkSession, root: str, sources: Iterable[str] = (), rewritable: bool = False
+    ) -> ObservationStore:
+        """The store as earlier runs left it: it knows the series they rewrote, and finishes a
+        rewrite that was stopped while it replaced folders."""
+        log = _read_or_empty(spark, REWRITES, f"{root}.rewrites")
+        latest = log.groupBy("index_id").agg(F.max_by("staged", "at").alias("staged")).collect()
+        store = cls(root, tuple(sources), rewritable, tuple(r.index_id for r in latest))
+        for staged in {r.staged for r in latest if r.staged}:
+            store._replace_folders(spark.read.schema(INDX_INDEX_DATA).parquet(staged))
+            store._log_rewrite(spark, [r.index_id for r in latest if r.staged == staged])
+        return store
+
+    def _log_rewrite(self, spark: SparkSession, index_ids: Iterable[int], staged: str | None = None) -> None:
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = spark.createDataFrame([(i, staged, at) for i in index_ids], REWRITES)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}.rewrites")
+
     def read_partitioned(self, spark: SparkSession) -> DataFrame:
         """Rows under ``root`` with the ``data_year`` partition column, for pruning by year."""
         return _read_or_empty(spark, STORED_SCHEMA, self.root).select(*STORED_SCHEMA.fieldNames())
@@ -131,9 +160,8 @@ class ObservationStore:
         returns a handle that reads those series from ``root`` alone and may rewrite them.
 
         Maintenance then owns exactly the series it rewrites; the other series stay where
-        they are and are never copied.  The ownership is recorded in the returned handle, so
-        take a series over once per store and keep using that handle (or one built with the
-        same ``owned_series``).
+        they are and are never copied.  The ownership is recorded in the returned handle and
+        beside the store, where :meth:`open` finds it.
         """
         ids = [int(i) for i in index_ids if int(i) not in self.owned_series]
         if ids and self.sources:
@@ -151,6 +179,7 @@ class ObservationStore:
                 .partitionBy(*PARTITION_COLUMNS)
                 .parquet(self.root)
             )
+            self._log_rewrite(spark, ids)
         return replace(self, rewritable=True, owned_series=self.owned_series + tuple(ids))
 
     def loaded_at(self, spark: SparkSession, load_time: dt.datetime, index_id: int,
@@ -184,25 +213,35 @@ class ObservationStore:
             .parquet(self.root)
         )
 
-    def rewrite_series(self, rows: DataFrame, index_ids: Iterable[int]) -> None:
-        """Replaces the stored rows of the listed series with ``rows`` (five columns).
+    def rewrite_series(self, rows: DataFrame, index_ids: Iterable[int]) -> ObservationStore:
+        """Replaces all rows of the listed series with ``rows`` (five columns) and returns the
+        store that reads them from ``root`` alone.
 
-        Dynamic partition overwrite replaces exactly the ``(index_id, data_year)`` folders that
-        ``rows`` fills; the new files are staged and only swapped in when the job commits, so
-        reading the same folders in the job is safe.  Every partition of the listed series must
-        receive at least one row, which keep-latest de-duplication guarantees.  Series that
-        also have rows in read-only sources must be taken over first (:meth:`take_over`).
+        Only the ``(index_id, data_year)`` folders that ``rows`` fills are replaced, so each
+        folder of the listed series must receive at least one row, which keep-latest
+        de-duplication guarantees.  A series that lies in read-only sources only is written
+        once.  Where folders under ``root`` are replaced, the rows are staged first: if the run
+        stops halfway, :meth:`open` finishes it from there.
         """
         if not self.rewritable:
             raise PermissionError(
                 f"store at {self.root} is append-only; open it with rewritable=True to rewrite"
             )
+        spark = rows.sparkSession
         ids = [int(i) for i in index_ids]
-        if self.sources and not set(ids) <= set(self.owned_series):
-            raise ValueError("take over series held in read-only sources before rewriting them")
-        scoped = rows.filter(F.col("index_id").isin(ids)).select(*OBSERVATION_COLUMNS)
+        rows = rows.filter(F.col("index_id").isin(ids)).select(*OBSERVATION_COLUMNS)
+        if not self.read_partitioned(spark).filter(F.col("index_id").isin(ids)).isEmpty():
+            staged = new_run_dir(spark, "rewrite_series")
+            rows.write.parquet(staged)
+            self._log_rewrite(spark, ids, staged)
+            rows = spark.read.schema(INDX_INDEX_DATA).parquet(staged)
+        self._replace_folders(rows)
+        self._log_rewrite(spark, ids)
+        return replace(self, owned_series=tuple({*self.owned_series, *ids}))
+
+    def _replace_folders(self, rows: DataFrame) -> None:
         (
-            with_data_year(scoped)
+            with_data_year(rows)
             .hint("rebalance", *PARTITION_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rateseries import entrypoints as ep
-from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, reports
+from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, rates, reports
 
 from tests.helpers import diff, rows_of_spark, rows_of_sql
 
@@ -50,9 +50,18 @@ CASES = {
     "currency_item_lookup": (ep.currency_item_lookup, reports.CURRENCY_ITEM_LOOKUP_SQL),
     "store_partitioned_write": (ep.store_partitioned_write, maintenance.STORE_PARTITIONED_WRITE_SQL),
     "latest_quotes": (ep.latest_quotes, reports.LATEST_QUOTES_SQL),
+    "nightly_store_update": (ep.nightly_store_update, maintenance.NIGHTLY_STORE_UPDATE_SQL),
+    "business_day_rates": (ep.business_day_rates, rates.BUSINESS_DAY_RATES_SQL),
+    "store_as_known_at": (ep.store_as_known_at, rates.STORE_AS_KNOWN_AT_SQL),
     "series_lookup": (ep.series_lookup, reports.SERIES_LOOKUP_SQL),
 }
 
+# Means and medians, compared to twelve digits.
+ROUNDED_CASES = {
+    "monthly_translation_rates": (ep.monthly_translation_rates, rates.MONTHLY_TRANSLATION_RATES_SQL),
+    "rate_move_scores": (ep.rate_move_scores, rates.RATE_MOVE_SCORES_SQL),
+}
+
 FOLDERS = ["sf0.001", "odd"]
 
 
@@ -64,3 +73,21 @@ def test_matches_expected_sql(spark, data_root, folder, name):
     got = rows_of_spark(job(spark, tables_dir))
     want = rows_of_sql(tables_dir, sql)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(ROUNDED_CASES))
+def test_matches_expected_sql_when_rounded(spark, data_root, folder, name):
+    job, sql = ROUNDED_CASES[name]
+    tables_dir = f"{data_root}/{folder}"
+    got = rows_of_spark(job(spark, tables_dir), digits=12)
+    want = rows_of_sql(tables_dir, sql, digits=12)
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_onboarded_history_without_new_ids(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    got = rows_of_spark(ep.onboard_new_currencies(spark, tables_dir).drop("granularity_item_id"))
+    want = rows_of_sql(tables_dir, loads.ONBOARD_NEW_CURRENCIES_ROWS_SQL)
+    assert got == want, diff(got, want)
