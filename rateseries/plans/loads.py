@@ -24,6 +24,7 @@ from rateseries.operators.rows import insert_values
 from rateseries.operators.setops import union_distinct, union_tagged
 from rateseries.plans.dimensions import insert_items, missing_pair_items
 from rateseries.plans.sql import ACTIVE_ALLOWED_MAP_SQL, ALLOWED_PAIRS_SQL, PAIR_CURSOR_SQL, PAIR_OBSERVATIONS_SQL
+from rateseries.session import new_run_dir
 from rateseries.sources.store import AppendOnlyTable, ObservationStore, load_time_literal
 
 FACT_COLUMNS = ["index_id", "granularity_item_id", "data_timestamp", "data_value"]
@@ -134,19 +135,17 @@ def daily_catchup_replay(
     Each run reads the cursor the previous runs left and appends its rows before the next
     run starts, so an interruption leaves the store at a consistent day.  The starting
     cursor covers the store's read-only sources, which cannot change during the replay, so
-    each run re-reads only the store's own folders from the previous cursor's year on.  The quote dates after the starting cursor are
-    collected to schedule the runs: one date per business day, a calendar-bounded list.
-    Returns all rows the runs appended, read back from the store.
+    each run re-reads only the store's own folders from the previous cursor's year on.  The
+    feed is read once: the quotes after the starting cursor are staged by date, and each run
+    reads its own dates.  These dates are collected to schedule the runs: one per business day,
+    a calendar-bounded list.  Returns all rows the runs appended, read back from the store.
     """
     start = store_cursor(spark, store, index_id)
-    dates = [
-        r[0]
-        for r in feed.filter(F.col("date") > F.lit(start))
-        .select("date")
-        .distinct()
-        .orderBy("date")
-        .collect()
-    ]
+    staged = new_run_dir(spark, "quotes_by_date")
+    recent = feed.filter(F.col("date") > F.lit(start)).hint("rebalance", "date")
+    recent.write.partitionBy("date").parquet(staged)
+    feed = spark.read.schema(feed.schema).parquet(staged)
+    dates = [r[0] for r in feed.select("date").distinct().orderBy("date").collect()]
     cursor, stamps = start, []
     for day in dates:
         own = store.read(spark, [index_id], since=cursor, include_sources=False)

@@ -155,33 +155,6 @@ class ObservationStore:
             rows = rows.filter(~F.col("index_id").isin(list(self.owned_series)))
         return rows
 
-    def take_over(self, spark: SparkSession, index_ids: Iterable[int]) -> ObservationStore:
-        """Copies the listed series' rows from the read-only sources into ``root`` and
-        returns a handle that reads those series from ``root`` alone and may rewrite them.
-
-        Maintenance then owns exactly the series it rewrites; the other series stay where
-        they are and are never copied.  The ownership is recorded in the returned handle and
-        beside the store, where :meth:`open` finds it.
-        """
-        ids = [int(i) for i in index_ids if int(i) not in self.owned_series]
-        if ids and self.sources:
-            copied = [
-                spark.read.schema(INDX_INDEX_DATA).parquet(path).filter(F.col("index_id").isin(ids))
-                for path in self.sources
-            ]
-            rows = copied[0]
-            for part in copied[1:]:
-                rows = rows.unionByName(part)
-            (
-                with_data_year(rows.select(*OBSERVATION_COLUMNS))
-                .hint("rebalance", *PARTITION_COLUMNS)
-                .write.mode("append")
-                .partitionBy(*PARTITION_COLUMNS)
-                .parquet(self.root)
-            )
-            self._log_rewrite(spark, ids)
-        return replace(self, rewritable=True, owned_series=self.owned_series + tuple(ids))
-
     def loaded_at(self, spark: SparkSession, load_time: dt.datetime, index_id: int,
                   since: dt.date | None = None) -> DataFrame:
         """Rows of one series that a load stamped ``load_time`` appended (four columns).

@@ -2,9 +2,10 @@
 
 Each micro-batch is validated once (cached for its two writes): accepted quotes go to the
 typed quote table, rejected lines to quarantine with their reasons.  Both writes replace the
-folder of that batch id (``ingest_batch=<id>``), a folder only this stream writes, so a
+folder of that batch (``ingest_batch=<stream>-<batch>``), which only this stream writes, so a
 batch replayed after a failure overwrites its own earlier attempt instead of adding to it;
-together with the checkpoint, every line lands exactly once.
+together with the checkpoint, every line lands exactly once.  A stream with a new checkpoint is
+another stream and adds to what is there.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from rateseries.sources.tables import Tables
 BATCH_COLUMN = "ingest_batch"
 
 
-def _write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+def _write_batch(rows: DataFrame, root: str, batch_id: int | str) -> None:
     rows.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, quotes_dir: str, quarantine_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int | str, quotes_dir: str, quarantine_dir: str) -> None:
     """Validates one micro-batch and writes both outputs into that batch id's folders.
 
     Running it again for the same batch id (a replay after a failure) replaces what the
@@ -50,7 +51,9 @@ def start_raw_ingest_stream(
     """Starts validating the streaming ``raw`` lines into the two tables; returns the query."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, quotes_dir, quarantine_dir)
+        # Spark keeps the stream's id in its checkpoint, so it lasts over restarts.
+        stream = batch.sparkSession.read.json(f"{checkpoint_dir}/metadata").first()["id"]
+        ingest_batch(batch, f"{stream}-{batch_id}", quotes_dir, quarantine_dir)
 
     writer = raw.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -61,7 +64,7 @@ def start_raw_ingest_stream(
 
 def read_ingested(spark: SparkSession, quotes_dir: str) -> DataFrame:
     """Accepted quotes of all batches, without the batch column (empty before any batch)."""
-    schema = T.StructType(PARSED_QUOTES.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    schema = T.StructType(PARSED_QUOTES.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
     try:
         rows = spark.read.schema(schema).parquet(quotes_dir)
     except AnalysisException:

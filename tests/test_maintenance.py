@@ -71,7 +71,7 @@ def test_reload_value_replaces_stored_value(spark, scratch):
     assert got == {(D(2026, 12, 1), 1.5), (D(2026, 11, 2), 4.0)}
 
 
-def test_take_over_copies_only_the_series_it_rewrites(spark, scratch):
+def test_dedup_moves_only_the_series_it_rewrites(spark, scratch):
     base = f"{scratch}/base"
     rows(spark, [
         (4884, 1, D(2020, 1, 1), 1.0, T(2020, 1, 2)),
@@ -85,8 +85,9 @@ def test_take_over_copies_only_the_series_it_rewrites(spark, scratch):
         raise AssertionError("an append-only store must refuse rewrites")
     except PermissionError:
         pass
-    owned = store.take_over(spark, [4884])
-    assert owned.read_partitioned(spark).select("index_id").distinct().collect() == [(4884,)]
-    got = Counter(tuple(r) for r in maintenance.dedup_latest_versions(spark, owned, [4884]).collect())
-    assert got == Counter({(4884, 1, D(2020, 1, 1), 2.0, T(2020, 1, 3)): 1,
-                           (77, 1, D(2020, 1, 1), 1.0, T(2020, 1, 2)): 2})
+    want = Counter({(4884, 1, D(2020, 1, 1), 2.0, T(2020, 1, 3)): 1, (77, 1, D(2020, 1, 1), 1.0, T(2020, 1, 2)): 2})
+    store = ObservationStore.open(spark, store.root, store.sources, rewritable=True)
+    assert Counter(tuple(r) for r in maintenance.dedup_latest_versions(spark, store, [4884]).collect()) == want
+    assert store.read_partitioned(spark).select("index_id").distinct().collect() == [(4884,)]
+    reopened = ObservationStore.open(spark, store.root, store.sources)
+    assert Counter(tuple(r) for r in reopened.read(spark).collect()) == want

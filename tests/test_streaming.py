@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rateseries import entrypoints
 from rateseries.operators.pairs import currency_items, pair_observations
-from rateseries.schemas import INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
+from rateseries.schemas import FX_RATES_RAW, INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
 from rateseries.plans.ingest import accepted_quotes, validate_lines
 from rateseries.sources.store import ObservationStore
 from rateseries.sources.tables import Tables
@@ -66,6 +66,18 @@ def test_raw_ingest_stream_matches_batch_validation_across_restarts(spark, data_
     assert bad.filter(F.col("reason").isNull()).count() == 0
 
 
+def test_ingest_with_a_new_checkpoint_adds_to_earlier_output(spark, data_root, scratch):
+    lines = spark.read.schema(FX_RATES_RAW).parquet(f"{data_root}/sf0.001/fx_rates_raw.parquet")
+    quotes, quarantine = f"{scratch}/quotes", f"{scratch}/quarantine"
+    counts = []
+    for i in range(2):
+        lines.write.parquet(f"{scratch}/lines{i}")
+        stream = raw_ingest.raw_stream(spark, f"{scratch}/lines{i}")
+        raw_ingest.start_raw_ingest_stream(stream, quotes, quarantine, f"{scratch}/ckpt{i}").awaitTermination()
+        counts.append(raw_ingest.read_ingested(spark, quotes).count())
+    assert counts[0] > 0 and counts[1] == 2 * counts[0]
+
+
 def test_replayed_ingest_batch_replaces_its_earlier_attempt(spark, data_root, scratch):
     raw = Tables(spark, f"{data_root}/odd").raw_feed()
     quotes, quarantine = f"{scratch}/q", f"{scratch}/bad"
