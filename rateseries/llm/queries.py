@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateseries.llm import decontaminate, language, layout, nearest, packing, repeats, similar, urls, warc
+from rateseries.llm import (
+    decontaminate,
+    divergence,
+    fingerprints,
+    language,
+    layout,
+    lexical,
+    nearest,
+    packing,
+    repeats,
+    similar,
+    urls,
+    warc,
+)
 from rateseries.session import new_run_dir
 
 #: Which addresses a crawl keeps.
@@ -69,6 +82,22 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.similar_groups(table(spark, tables_dir, "documents"))
 
 
+def group_near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the group of documents with nearly equal ones."""
+    return fingerprints.near_fingerprints(table(spark, tables_dir, "documents"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in the words they use, and which words are
+    typical of each."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products with every fiftieth vector, over all vectors."""
     vectors = table(spark, tables_dir, "embeddings")

@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 16
 
@@ -29,6 +30,10 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+#: Bytes that belong to words: lower-case letters and all non-ASCII bytes.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[0x30:0x3A] = False
+
 #: Each byte with A-Z lower-cased.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
@@ -79,8 +84,8 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _tables
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield ``(first, last, bytes, offsets)`` for runs of texts of about SLICE_BYTES."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield ``(first, last, bytes, offsets)`` for runs of texts of about ``size`` bytes."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -89,23 +94,28 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(texts.buffers()[2], np.uint8) if n and offsets[-1] else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
 
+def word_edges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after it, where ``inside`` marks bytes of words and
+    ``offsets`` the texts' ends."""
+    padded = np.zeros(len(inside) + 2, bool)
+    padded[1:-1] = inside
+    cut = np.zeros(len(inside) + 1, bool)
+    cut[offsets] = True
+    starts = np.flatnonzero(inside & (~padded[:-2] | cut[:-1]))
+    return starts, np.flatnonzero(inside & (~padded[2:] | cut[1:])) + 1
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool = False) -> Words:
     """Words, as runs of ``word_bytes``, of the texts that ``offsets`` delimits in ``data``."""
     if lower:
         data = LOWER[data]
     n = len(data)
-    inside = np.zeros(n + 2, bool)
-    inside[1:-1] = word_bytes[data]
-    cut = np.zeros(n + 1, bool)
-    cut[offsets] = True
-    here = inside[1:-1]
-    starts = np.flatnonzero(here & (~inside[:-2] | cut[:-1]))
-    ends = np.flatnonzero(here & (~inside[2:] | cut[1:])) + 1
+    starts, ends = word_edges(word_bytes[data], offsets)
     up, down = _power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:n], out=sums[1:])
@@ -134,3 +144,49 @@ def window_starts(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(counts)), counts)
     before = np.cumsum(counts) - counts
     return np.arange(counts.sum()) - before[text] + bounds[:-1][text], text
+
+
+class Terms(NamedTuple):
+    """How often each text has each of its terms, in text order."""
+
+    terms: pa.StringArray  # the distinct terms of all texts
+    text: np.ndarray
+    term: np.ndarray  # index into ``terms``
+    count: np.ndarray
+    lengths: np.ndarray  # words of each text
+
+
+def count_terms(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Terms:
+    """Distinct words, with A-Z lower-cased, of the texts that ``offsets`` delimits in ``data``."""
+    inside = word_bytes[LOWER[data]]
+    starts, ends = word_edges(inside, offsets)
+    edges = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=edges[1:])
+    letters = LOWER[data[inside]]
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(letters)]
+    coded = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+    lengths = np.diff(np.searchsorted(starts, offsets))
+    distinct = max(1, len(coded.dictionary))
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    key, count = np.unique(text * distinct + coded.indices.to_numpy(), return_counts=True)
+    return Terms(coded.dictionary.cast(pa.string()), key // distinct, key % distinct, count, lengths)
+
+
+def terms_of(rows: DataFrame, word_bytes: np.ndarray) -> DataFrame:
+    """For each row and each distinct term of its text, the last column: the other columns,
+    ``length`` (the text's words), ``term`` and ``count`` (how often the text has it)."""
+    others = rows.schema.fields[:-1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_slices(batch.column(len(others)), BATCH_BYTES):
+                found = count_terms(data, offsets, word_bytes)
+                text = pa.array(found.text)
+                columns = [batch.column(i)[first:last].take(text) for i in range(len(others))]
+                columns += [pa.array(found.lengths[found.text]), found.terms.take(pa.array(found.term)), pa.array(found.count)]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    added = [T.StructField("length", T.LongType()), T.StructField("term", T.StringType()), T.StructField("count", T.LongType())]
+    schema = T.StructType([*others, *added])
+    names = schema.fieldNames()
+    return rows.mapInArrow(run, schema)
