@@ -33,10 +33,10 @@ RADIUS = 4
 FLIPS = RADIUS // 2
 
 #: Variants that one task compares at once.
-VARIANTS = 1 << 20
+VARIANTS = 1 << 21
 
 #: Shingles whose bits are counted at once, and most leading bits added in one step.
-SOME_SHINGLES, MORE_BITS = 1 << 14, 8
+SOME_SHINGLES, MORE_BITS = 1 << 14, 16
 
 
 def _fingerprint(text: bytes, starts: np.ndarray, ends: np.ndarray, length: int) -> int:
@@ -164,7 +164,7 @@ def near_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         if most is None:
             break
         ready.append(rows.join(crowded, beginning, "left_anti"))
-        more = min(MORE_BITS, BITS - known, 1 + int(log2(most / variants)))
+        more = min(MORE_BITS, BITS - known, 2 + int(log2(most / variants)))  # leaves a quarter to half of the limit
         rows = _beginnings(rows.join(crowded, beginning, "left_semi"), more)
     for part in ready:
         rows = rows.unionByName(part)
