@@ -19,7 +19,7 @@ import sys
 
 from rateseries import entrypoints
 from rateseries.session import build_session
-from rateseries.streaming import fx_load, raw_ingest
+from rateseries.streaming import fx_load, latest_versions, raw_ingest
 
 
 def jobs() -> dict:
@@ -31,6 +31,7 @@ def jobs() -> dict:
     }
     found["streaming_fx_load"] = fx_load.streaming_fx_load
     found["streaming_raw_ingest"] = raw_ingest.streaming_raw_ingest
+    found["streaming_latest_versions"] = latest_versions.streaming_latest_versions
     return found
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rateseries.config import PAIR_SERIES_ID
 from rateseries.operators.pairs import currency_items, pair_observations
 from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, rates, reports
-from rateseries.schemas import INDX_GRANULARITY_ITEM, PARSED_QUOTES, QUARANTINE
+from rateseries.schemas import PARSED_QUOTES, QUARANTINE
 from rateseries.session import new_run_dir
-from rateseries.sources.store import AppendOnlyTable, ObservationStore
+from rateseries.sources.store import AppendOnlyTable, ObservationStore, kept_items
 from rateseries.sources.tables import Tables
 
 
@@ -24,13 +24,19 @@ def _appendable_store(
     spark: SparkSession, tables: Tables, job: str, store_dir: str | None = None
 ) -> ObservationStore:
     """The given observations plus the partitioned folder that this run appends to:
-    ``store_dir``, which later runs go on from, or else a fresh one."""
+    ``store_dir``, which later runs go on from, or else a fresh one.  Items that jobs add are kept
+    beside it (see ``kept_items``)."""
     sources = (tables.location("indx_index_data"),)
     if store_dir:
         return ObservationStore.open(spark, store_dir, sources, rewritable=True)
     return ObservationStore(f"{new_run_dir(spark, job)}/indx_index_data", sources, rewritable=True)
 
 
+def _known_items(spark: SparkSession, tables: Tables, store: ObservationStore) -> DataFrame:
+    """The currency items that loads into ``store`` match tickers with."""
+    return currency_items(kept_items(tables, store.root).read(spark))
+
+
 def _owned_store(spark: SparkSession, tables: Tables, job: str) -> ObservationStore:
     """A partitioned copy of the given observations that this run may rewrite."""
     root = f"{new_run_dir(spark, job)}/indx_index_data"
@@ -56,21 +62,21 @@ def daily_fx_load(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """Daily load: append the pair observations of quotes newer than the series cursor."""
     t = Tables(spark, tables_dir)
     store = _appendable_store(spark, t, "daily_fx_load", store_dir)
-    return loads.daily_fx_load(spark, t.feed(), currency_items(t.items()), store)
+    return loads.daily_fx_load(spark, t.feed(), _known_items(spark, t, store), store)
 
 
 def daily_catchup_replay(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Catch-up: the daily load once per quote date after the cursor, in date order."""
     t = Tables(spark, tables_dir)
     store = _appendable_store(spark, t, "daily_catchup_replay", store_dir)
-    return loads.daily_catchup_replay(spark, t.feed(), currency_items(t.items()), store)
+    return loads.daily_catchup_replay(spark, t.feed(), _known_items(spark, t, store), store)
 
 
 def append_missing_keys(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Key-diff load: append pair rows whose (item, date) the pair series lacks."""
     t = Tables(spark, tables_dir)
     store = _appendable_store(spark, t, "append_missing_keys", store_dir)
-    return loads.append_missing_keys(spark, t.feed(), currency_items(t.items()), store)
+    return loads.append_missing_keys(spark, t.feed(), _known_items(spark, t, store), store)
 
 
 def append_missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,14 +116,21 @@ def reload_and_keep_latest(spark: SparkSession, tables_dir: str, store_dir: str
     """Reload pair rates after the hand-set cursor and keep the newest versions."""
     t = Tables(spark, tables_dir)
     store = _appendable_store(spark, t, "reload_and_keep_latest", store_dir)
-    return maintenance.reload_and_keep_latest(spark, t.feed(), currency_items(t.items()), store)
+    return maintenance.reload_and_keep_latest(spark, t.feed(), _known_items(spark, t, store), store)
 
 
 def nightly_store_update(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Nightly upkeep: add new, late and newly matched quotes, then keep the newest versions."""
     t = Tables(spark, tables_dir)
     store = _appendable_store(spark, t, "nightly_store_update", store_dir)
-    return maintenance.nightly_store_update(spark, t.feed(), currency_items(t.items()), store)
+    return maintenance.nightly_store_update(spark, t.feed(), _known_items(spark, t, store), store)
+
+
+def migrate_name_series(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Retire the name-matched series: move its history to the pair items; both series after it."""
+    t = Tables(spark, tables_dir)
+    store = _appendable_store(spark, t, "migrate_name_series", store_dir)
+    return maintenance.migrate_name_series(spark, kept_items(t, store.root).read(spark), store)
 
 
 def store_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,25 +163,21 @@ def stage_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- dimensions
 
 
-def _seed(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
+def _seed(spark: SparkSession, tables_dir: str, job: str, store_dir: str | None, build) -> DataFrame:
     t = Tables(spark, tables_dir)
-    table = AppendOnlyTable(
-        INDX_GRANULARITY_ITEM,
-        f"{new_run_dir(spark, job)}/indx_granularity_item",
-        (t.location("indx_granularity_item"),),
-    )
+    table = kept_items(t, store_dir or f"{new_run_dir(spark, job)}/indx_index_data")
     new_items = build(t.currencies(), table.read(spark))
     return dimensions.insert_items(spark, table, new_items)
 
 
-def seed_currency_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seed_currency_items(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Seed and insert one currency-level item per active, allowed currency lacking one."""
-    return _seed(spark, tables_dir, "seed_currency_items", dimensions.seed_currency_items)
+    return _seed(spark, tables_dir, "seed_currency_items", store_dir, dimensions.seed_currency_items)
 
 
-def seed_pair_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seed_pair_items(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Seed and insert the two directed pair items of each active, allowed currency."""
-    return _seed(spark, tables_dir, "seed_pair_items", dimensions.seed_pair_items)
+    return _seed(spark, tables_dir, "seed_pair_items", store_dir, dimensions.seed_pair_items)
 
 
 def drop_denylisted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,16 +185,11 @@ def drop_denylisted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.drop_denylisted_items(Tables(spark, tables_dir).currencies())
 
 
-def onboard_new_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def onboard_new_currencies(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Create the pair items that currencies lack and load their whole quote history."""
     t = Tables(spark, tables_dir)
-    items = AppendOnlyTable(
-        INDX_GRANULARITY_ITEM,
-        f"{new_run_dir(spark, 'onboard_new_currencies')}/indx_granularity_item",
-        (t.location("indx_granularity_item"),),
-    )
-    store = _appendable_store(spark, t, "onboard_new_currencies")
-    return loads.onboard_new_currencies(spark, t.feed(), t.currencies(), items, store)
+    store = _appendable_store(spark, t, "onboard_new_currencies", store_dir)
+    return loads.onboard_new_currencies(spark, t.feed(), t.currencies(), kept_items(t, store.root), store)
 
 
 # ------------------------------------------------------------------- rates
@@ -213,6 +217,11 @@ def store_as_known_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.store_as_known_at(Tables(spark, tables_dir).observations())
 
 
+def observation_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each observation has had, with the time it was valid."""
+    return rates.observation_revisions(Tables(spark, tables_dir).observations())
+
+
 # ------------------------------------------------------------------- audits
 
 

@@ -155,6 +155,15 @@ def insert_items(spark: SparkSession, table: AppendOnlyTable, new_items: DataFra
     return table.read(spark).filter(F.col("id") >= first_id)
 
 
+def insert_items_into_table(spark: SparkSession, table: str, new_items: DataFrame, columns: Sequence[str]) -> None:
+    """Inserts the listed columns of seeded items into a catalog table of items, known by its name.
+
+    Columns that are not listed take the table's defaults, NULL where it declares none.
+    """
+    listed = ", ".join(columns)
+    spark.sql(f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {{new_items}}", new_items=new_items)
+
+
 def drop_denylisted_items(
     currencies: DataFrame,
     level_id: int = CURRENCY_LEVEL_ID,

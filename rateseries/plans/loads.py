@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID, SENTINEL_ROW
 from rateseries.operators.cursor import resolve_cursor, store_cursor
-from rateseries.operators.joins import anti_join, merge_suffixed
+from rateseries.operators.joins import merge_suffixed
 from rateseries.operators.pairs import pair_observations
 from rateseries.operators.rows import insert_values
 from rateseries.operators.setops import union_distinct, union_tagged
@@ -177,9 +177,8 @@ def append_missing_keys(
     """Key-diff load: appends pair rows whose (item, date) the series has not stored yet.
 
     Recovers late quotes and the history of items added after loading began, which the
-    cursor rule skips.  Values are not compared, so changed values are not picked up.  The
-    stored keys are de-duplicated before the anti-join, so a key with many stored copies
-    costs one row per task.  Running it again after its rows are appended returns nothing.
+    cursor rule skips.  Values are not compared, so changed values are not picked up.
+    Running it again after its rows are appended returns nothing.
     Returns the appended rows, read back from the store.
     """
     incoming = missing_keys(spark, feed, dim, store.read(spark, [index_id]), index_id)
@@ -188,6 +187,17 @@ def append_missing_keys(
     return store.loaded_at(spark, stamp, index_id)
 
 
+# An observation's month and its day in it, day 0 of the first month where it has no date.
+MONTH = "coalesce(trunc(data_timestamp, 'month'), DATE '0001-01-01')"
+DAY = "coalesce(day(data_timestamp), 0)"
+
+
+def _days_by_month(rows: DataFrame, name: str) -> DataFrame:
+    """Per item and month of ``rows`` the days that have a row, as the bits of one number."""
+    days = F.bit_or(F.expr(f"shiftleft(1L, {DAY})")).alias(name)
+    return rows.groupBy("granularity_item_id", F.expr(MONTH).alias("month")).agg(days)
+
+
 def missing_keys(
     spark: SparkSession,
     feed: DataFrame,
@@ -195,10 +205,28 @@ def missing_keys(
     stored: DataFrame,
     index_id: int = PAIR_SERIES_ID,
 ) -> DataFrame:
-    """Pair rows of the whole feed whose (item, date) is absent from ``stored``."""
+    """Pair rows of the whole feed whose (item, date) is absent from ``stored``.
+
+    Both sides are first reduced to one number for each item and month, its days with a row, within
+    the tasks that read them.  Comparing these shows which days are missing, and only quotes of
+    such months are looked at one by one.  So a large store is never shuffled row by row, and a
+    complete one costs little more than reading its keys.
+    """
     incoming = pair_observations(feed, dim, index_id)
-    stored_keys = stored.filter(F.col("index_id") == index_id)
-    return anti_join(incoming, stored_keys, ["granularity_item_id", "data_timestamp"])
+    there = _days_by_month(stored.filter(F.col("index_id") == index_id), "there")
+    missing = (
+        _days_by_month(incoming, "wanted")
+        .join(there, ["granularity_item_id", "month"], "left")
+        .withColumn("missing", F.expr("wanted & ~coalesce(there, 0)"))
+        .filter("missing != 0")
+        .select("granularity_item_id", "month", "missing")
+    )
+    return (
+        incoming.withColumn("month", F.expr(MONTH))
+        .join(missing, ["granularity_item_id", "month"])
+        .filter(f"getbit(missing, {DAY}) = 1")
+        .select(*incoming.columns)
+    )
 
 
 APPEND_MISSING_KEYS_SQL = f"""

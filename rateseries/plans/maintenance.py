@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateseries.config import NAME_SERIES_ID, PAIR_SERIES_ID
+from rateseries.config import CURRENCY_LEVEL_ID, NAME_SERIES_ID, PAIR_SERIES_ID
+from rateseries.functions.codes import to_base_ticker
+from rateseries.operators.joins import anti_join
 from rateseries.operators.pairs import pair_observations
 from rateseries.operators.versions import OBSERVATION_KEY, keep_latest
 from rateseries.plans.loads import FACT_COLUMNS, missing_keys, now
@@ -105,7 +107,8 @@ def nightly_store_update(
     or of a new item, and keeps the newest version of each observation.
 
     Stored values are never replaced by quotes. Of repeated quotes for a new key the greatest
-    value is kept. Running it again changes nothing. Returns the series afterwards.
+    value is kept. Once the series lives in the store alone, only years that gain or lose rows are
+    rewritten, so running it again changes nothing. Returns the series afterwards.
     """
     stored = store.read(spark, [index_id])
     added = (
@@ -114,7 +117,13 @@ def nightly_store_update(
         .agg(F.max("data_value").alias("data_value"))
         .withColumn("createdate", load_time_literal(load_time or now()))
     )
-    store = store.rewrite_series(keep_latest(stored).unionByName(added), [index_id])
+    years = None
+    if index_id in store.owned_series:
+        repeated = stored.groupBy(*OBSERVATION_KEY).agg(F.count("*").alias("n")).filter("n > 1")
+        changed = added.select("data_timestamp").union(repeated.select("data_timestamp"))
+        years = [r.year for r in changed.select(F.year("data_timestamp").alias("year")).distinct().collect()]
+    if years != []:
+        store = store.rewrite_series(keep_latest(stored).unionByName(added), [index_id], years)
     return store.read(spark, [index_id]).select(*FACT_COLUMNS)
 
 
@@ -141,3 +150,60 @@ SELECT index_id, granularity_item_id, data_timestamp, data_value, createdate,
        CAST(year(data_timestamp) AS INTEGER) AS data_year
 FROM indx_index_data
 """
+
+
+def migrate_name_series(
+    spark: SparkSession,
+    items: DataFrame,
+    store: ObservationStore,
+    name_series_id: int = NAME_SERIES_ID,
+    index_id: int = PAIR_SERIES_ID,
+    load_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Moves the to-base history of the name-matched series to the pair items of the pair series,
+    and returns both series afterwards.
+
+    A row moves if its item's code has a pair item, ``<code>USD``. The newest of the rows that meet
+    on a pair item and date is added there, unless the pair series has a row for that key. Moved
+    rows are deleted from the old series, and partitions that this empties with them; rows without
+    a pair item stay. The rows are added before they are deleted, so a run after a stop goes on
+    where it ended, and a second run changes nothing.
+    """
+    level = items.filter(F.col("granularity_level_id") == CURRENCY_LEVEL_ID)
+    pairs = level.select(F.col("id").alias("target"), "granularity1")
+    codes = level.select(F.col("id").alias("granularity_item_id"), to_base_ticker(F.col("granularity1")).alias("granularity1"))
+    targets = codes.join(pairs, "granularity1").drop("granularity1")
+
+    old = store.read(spark, [name_series_id])
+    moving = old.join(targets, "granularity_item_id")
+    if not moving.isEmpty():
+        there = store.read(spark, [index_id]).select("granularity_item_id", "data_timestamp").distinct()
+        moved = moving.select(
+            F.lit(index_id).cast("bigint").alias("index_id"),
+            F.col("target").alias("granularity_item_id"), "data_timestamp", "data_value", "createdate",
+        )
+        store.append(anti_join(keep_latest(moved), there, ["granularity_item_id", "data_timestamp"]), load_time or now())
+        staying = old.join(targets, "granularity_item_id", "left_anti")
+        store = store.rewrite_series(staying, [name_series_id])
+    return store.read(spark, [name_series_id, index_id]).select(*FACT_COLUMNS)
+
+
+MIGRATE_NAME_SERIES_SQL = """
+WITH targets AS (
+  SELECT c.id AS old, p.id AS target
+  FROM indx_granularity_item c JOIN indx_granularity_item p ON p.granularity1 = c.granularity1 || 'USD'
+  WHERE c.granularity_level_id = 58 AND p.granularity_level_id = 58
+),
+moving AS (
+  SELECT target, data_timestamp, data_value, row_number() OVER (
+    PARTITION BY target, data_timestamp ORDER BY createdate DESC NULLS LAST, data_value DESC NULLS LAST) AS rn
+  FROM indx_index_data JOIN targets ON granularity_item_id = old WHERE index_id = 4789
+)
+SELECT index_id, granularity_item_id, data_timestamp, data_value FROM indx_index_data
+WHERE index_id = 4884 OR index_id = 4789 AND granularity_item_id NOT IN (SELECT old FROM targets)
+UNION ALL
+SELECT 4884, target, data_timestamp, data_value FROM moving m
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM indx_index_data s
+  WHERE s.index_id = 4884 AND s.granularity_item_id = m.target AND s.data_timestamp = m.data_timestamp)
+"""

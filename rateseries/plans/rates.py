@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateseries.config import PAIR_SERIES_ID
-from rateseries.operators.versions import keep_latest
+from rateseries.operators.versions import OBSERVATION_KEY, keep_latest
 from rateseries.sources.store import load_time_literal
 
 ITEM = "granularity_item_id"
@@ -177,3 +177,39 @@ SELECT index_id, granularity_item_id, data_timestamp, data_value, createdate FRO
   FROM indx_index_data WHERE createdate IS NULL OR createdate < TIMESTAMP '2026-12-01 00:00:00') v
 WHERE rn = 1
 """
+
+
+def observation_revisions(observations: DataFrame) -> DataFrame:
+    """Every value that each observation has had, with the time it was valid and its change.
+
+    Versions follow each other by load time, NULL first; of those loaded at once the greatest value
+    counts. A version that repeats the value before it is no revision. ``valid_to`` is the next
+    revision's load time, NULL for the value that holds now.
+    """
+    order = Window.partitionBy(*OBSERVATION_KEY).orderBy("createdate")
+    versions = observations.groupBy(*OBSERVATION_KEY, "createdate").agg(F.max("data_value").alias("data_value"))
+    revised = ~F.col("data_value").eqNullSafe(F.lag("data_value").over(order)) | (F.row_number().over(order) == 1)
+    return versions.withColumn("revised", revised).filter("revised").select(
+        *OBSERVATION_KEY,
+        F.row_number().over(order).cast("bigint").alias("version_no"),
+        "data_value",
+        F.col("createdate").alias("valid_from"),
+        F.lead("createdate").over(order).alias("valid_to"),
+        (F.col("data_value") - F.lag("data_value").over(order)).alias("change"),
+    )
+
+
+OBSERVATION_REVISIONS_SQL = """
+WITH versions AS (
+  SELECT index_id, granularity_item_id, data_timestamp, createdate, max(data_value) AS data_value
+  FROM indx_index_data GROUP BY ALL
+),
+compared AS (
+  SELECT *, lag(data_value) OVER o AS earlier, row_number() OVER o AS n FROM versions
+  WINDOW o AS (PARTITION BY index_id, granularity_item_id, data_timestamp ORDER BY createdate NULLS FIRST)
+)
+SELECT index_id, granularity_item_id, data_timestamp, row_number() OVER o AS version_no, data_value,
+       createdate AS valid_from, lead(createdate) OVER o AS valid_to, data_value - lag(data_value) OVER o AS change
+FROM compared WHERE n = 1 OR data_value IS DISTINCT FROM earlier
+WINDOW o AS (PARTITION BY index_id, granularity_item_id, data_timestamp ORDER BY createdate NULLS FIRST)
+"""

@@ -1,14 +1,13 @@
 """The daily load as a stream over the quote feed.
 
-New feed files are picked up as they arrive and their pair observations appended, stamped
-with the micro-batch's load time.  The transform is stateless (a filter, a generator and a
-broadcast join with the static item dimension), so the stream keeps no state besides its
+New feed files are picked up as they arrive and their pair observations appended to the observation
+store, stamped with the micro-batch's load time.  The transform is stateless (a filter, a generator
+and a broadcast join with the static item dimension), so the stream keeps no state besides its
 progress.
 
-Exactly once: the output is written by Spark's Parquet file sink, which records each
-micro-batch in a commit log beside the data; a restart from the same checkpoint resumes
-after the last committed batch, and readers of the output folder see committed files only.
-The output folder is read as part of the observation store.
+Exactly once: each micro-batch is an append with a name of its own, which the store does once. If a
+run stops halfway through a batch, the restart has the store take back what the batch had written
+and loads it again.
 
 The cursor is fixed when the stream first starts and stored beside its checkpoint: a
 restart keeps the same cursor, even though the store has grown meanwhile, so a restart
@@ -28,9 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rateseries.config import PAIR_SERIES_ID
 from rateseries.operators.cursor import store_cursor
 from rateseries.operators.pairs import currency_items, pair_observations
+from rateseries.plans.loads import FACT_COLUMNS, now
 from rateseries.schemas import FX_RATES_USD
 from rateseries.session import new_run_dir
-from rateseries.sources.store import PARTITION_COLUMNS, ObservationStore, with_data_year
+from rateseries.sources.store import ObservationStore, kept_items, load_time_literal
 from rateseries.sources.tables import Tables
 
 CURSOR_SCHEMA = T.StructType([T.StructField("cursor_date", T.DateType())])
@@ -58,34 +58,26 @@ def start_fx_load_stream(
     dim: DataFrame,
     store: ObservationStore,
     state_dir: str,
-    output_dir: str,
     index_id: int = PAIR_SERIES_ID,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the load over the streaming ``feed`` and returns the running query.
+    """Starts the load over the streaming ``feed`` into ``store`` and returns the running query.
 
-    ``state_dir`` holds the checkpoint and the fixed cursor; ``output_dir`` receives the
-    appended observations (partitioned by series and year, with their load time).  With
-    ``available_now`` the stream processes what has arrived and stops, which suits a daily
-    schedule; otherwise it keeps running.
+    ``store`` must be a kept one (see :meth:`ObservationStore.open`).  ``state_dir`` holds the
+    checkpoint and the fixed cursor.  With ``available_now`` the stream processes what has arrived
+    and stops, which suits a daily schedule; otherwise it keeps running.
     """
+    if not store.kept:
+        raise ValueError("a stream needs a store that ObservationStore.open returned")
     cursor = stream_cursor(spark, store, state_dir, index_id)
     rows = pair_observations(feed.filter(F.col("date") > F.lit(cursor)), dim, index_id)
-    # Each micro-batch's load time in UTC, like the batch loads' stamps.
-    local = F.current_timestamp().cast("timestamp_ntz")
-    stamped = with_data_year(
-        rows.withColumn("createdate", F.convert_timezone(None, F.lit("UTC"), local))
-    )
-    writer = (
-        stamped.writeStream.format("parquet")
-        .partitionBy(*PARTITION_COLUMNS)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute"
-    )
-    return writer.start(output_dir)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch, now(), name=f"{state_dir} {batch_id}")
+
+    writer = rows.writeStream.foreachBatch(load).option("checkpointLocation", f"{state_dir}/checkpoint")
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.trigger(**trigger).start()
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -97,28 +89,18 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def streaming_fx_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_fx_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The daily load run as a stream over ``fx_rates_usd`` until its end; returns the rows
-    the stream appended, read back from its committed output."""
+    that this run appended.
+
+    With ``store_dir`` a later run goes on where this one ended, in the same store.
+    """
     tables = Tables(spark, tables_dir)
-    run = new_run_dir(spark, "streaming_fx_load")
-    store = ObservationStore(f"{run}/indx_index_data",
-                             (tables.location("indx_index_data"),))
-    output = f"{run}/stream_output"
-    query = start_fx_load_stream(
-        spark,
-        feed_stream(spark, tables.stream_location("fx_rates_usd")),
-        currency_items(tables.items()),
-        store,
-        f"{run}/state",
-        output,
-    )
-    query.awaitTermination()
-    return read_stream_output(spark, output)
-
-
-def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Observations a load stream has committed to ``output_dir`` (four columns)."""
-    return ObservationStore(output_dir).read_partitioned(spark).select(
-        "index_id", "granularity_item_id", "data_timestamp", "data_value"
-    )
+    root = store_dir or f"{new_run_dir(spark, 'streaming_fx_load')}/indx_index_data"
+    store = ObservationStore.open(spark, root, (tables.location("indx_index_data"),), rewritable=True)
+    items = kept_items(tables, root)
+    feed = feed_stream(spark, tables.stream_location("fx_rates_usd"))
+    start = now()
+    start_fx_load_stream(spark, feed, currency_items(items.read(spark)), store, f"{root}.stream").awaitTermination()
+    loaded = store.read_partitioned(spark).filter(F.col("createdate") >= load_time_literal(start))
+    return loaded.filter(F.col("index_id") == PAIR_SERIES_ID).select(*FACT_COLUMNS)

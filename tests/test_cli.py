@@ -21,6 +21,21 @@ def test_a_second_load_into_the_same_store_appends_nothing(spark, data_root, scr
     assert loaded[0] > 0 and loaded[1] == 0
 
 
+def test_new_items_are_kept_for_later_runs(spark, data_root, scratch):
+    """A second onboarding finds nothing, and other loads into the store know the new items."""
+
+    def run(job, output):
+        args = [f"{data_root}/sf0.01", "--store", f"{scratch}/store", "--output", f"{scratch}/{output}"]
+        assert main([job, *args]) == 0
+        return spark.read.parquet(f"{scratch}/{output}")
+
+    first = run("onboard_new_currencies", "first")
+    assert first.count() > 0 and run("onboard_new_currencies", "second").count() == 0
+    days = first.groupBy("granularity_item_id", "data_timestamp").count().count()
+    update = run("nightly_store_update", "update").join(first.select("granularity_item_id").distinct(), "granularity_item_id")
+    assert update.count() == days
+
+
 def test_only_loads_take_a_store(data_root, scratch):
     with pytest.raises(SystemExit):
         main(["named_currencies", data_root, "--store", scratch])

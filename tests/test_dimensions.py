@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 
 import pytest
@@ -75,3 +76,15 @@ def test_seeding_given_tables_matches_rows_and_is_repeatable(spark, data_root, s
 def test_entrypoint_returns_inserted_rows(spark, data_root):
     got = ep.seed_pair_items(spark, f"{data_root}/sf0.1")
     assert got.columns == dimensions.ITEM_COLUMNS
+
+
+def test_columns_left_out_of_an_insert_take_the_table_s_defaults(spark):
+    table = f"items_{uuid.uuid4().hex}"
+    spark.sql(f"""CREATE TABLE {table} (shape_file STRING DEFAULT 'none', id BIGINT, granularity1 STRING,
+        granularity_level_id BIGINT DEFAULT 58, description STRING) USING parquet""")
+    try:
+        new = spark.createDataFrame([(7, "EURUSD", "Euro to USD")], "id bigint, granularity1 string, description string")
+        dimensions.insert_items_into_table(spark, table, new, ["granularity1", "id", "description"])
+        assert [tuple(r) for r in spark.read.table(table).collect()] == [("none", 7, "EURUSD", 58, "Euro to USD")]
+    finally:
+        spark.sql(f"DROP TABLE {table}")

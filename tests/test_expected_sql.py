@@ -6,6 +6,7 @@ import pytest
 
 from rateseries import entrypoints as ep
 from rateseries.plans import audits, backfill, dimensions, ingest, loads, maintenance, rates, reports
+from rateseries.streaming import latest_versions
 
 from tests.helpers import diff, rows_of_spark, rows_of_sql
 
@@ -52,6 +53,12 @@ CASES = {
     "latest_quotes": (ep.latest_quotes, reports.LATEST_QUOTES_SQL),
     "nightly_store_update": (ep.nightly_store_update, maintenance.NIGHTLY_STORE_UPDATE_SQL),
     "business_day_rates": (ep.business_day_rates, rates.BUSINESS_DAY_RATES_SQL),
+    "migrate_name_series": (ep.migrate_name_series, maintenance.MIGRATE_NAME_SERIES_SQL),
+    "observation_revisions": (ep.observation_revisions, rates.OBSERVATION_REVISIONS_SQL),
+    "streaming_latest_versions": (
+        latest_versions.streaming_latest_versions,
+        latest_versions.STREAMING_LATEST_VERSIONS_SQL,
+    ),
     "store_as_known_at": (ep.store_as_known_at, rates.STORE_AS_KNOWN_AT_SQL),
     "series_lookup": (ep.series_lookup, reports.SERIES_LOOKUP_SQL),
 }

@@ -75,7 +75,7 @@ def quotes(spark):
     )
 
 
-def test_nightly_update_survives_reopening_and_a_stop(spark, scratch):
+def test_nightly_update_survives_reopening(spark, scratch):
     base, root = f"{scratch}/base", f"{scratch}/root"
     stored(spark, [
         (4884, 1, D(2026, 1, 2), 1.0, T(2026, 1, 3)),
@@ -92,13 +92,6 @@ def test_nightly_update_survives_reopening_and_a_stop(spark, scratch):
     store = ObservationStore.open(spark, root, [base], rewritable=True)
     assert store.read(spark).count() == 4 and store.read(spark, [77]).count() == 2
 
-    # Stopped after staging: opening the store finishes the rewrite.
-    staged = f"{scratch}/staged"
-    stored(spark, [(4884, 1, D(2026, 1, 2), 3.0, None)]).write.parquet(staged)
-    store._log_rewrite(spark, [4884], staged)
-    store = ObservationStore.open(spark, root, [base])
-    assert [r.data_value for r in store.read(spark, [4884]).collect()] == [3.0]
-
 
 def test_new_currencies_get_items_and_history_once(spark, scratch):
     base = f"{scratch}/items"

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from rateseries import entrypoints
 from rateseries.operators.pairs import currency_items, pair_observations
 from rateseries.schemas import FX_RATES_RAW, INDX_GRANULARITY_ITEM, INDX_INDEX_DATA
+from rateseries.operators.versions import keep_latest
 from rateseries.plans.ingest import accepted_quotes, validate_lines
 from rateseries.sources.store import ObservationStore
 from rateseries.sources.tables import Tables
-from rateseries.streaming import fx_load, raw_ingest
+from rateseries.streaming import fx_load, latest_versions, raw_ingest
 from tests.helpers import rows_of_spark
 
 # Feed files below are made up for the tests.
@@ -25,7 +26,7 @@ D = dt.date
 def test_fx_load_stream_restart_keeps_cursor_and_loads_each_quote_once(spark, scratch):
     store_base = f"{scratch}/store_base"
     spark.createDataFrame([(4884, 1, D(2020, 1, 2), 1.1, None)], INDX_INDEX_DATA).write.parquet(store_base)
-    store = ObservationStore(f"{scratch}/store", (store_base,))
+    store = ObservationStore.open(spark, f"{scratch}/store", (store_base,))
     dim = currency_items(spark.createDataFrame(
         [(1, 58, "EURUSD", None, "", None), (2, 58, "USDEUR", None, "", None)], INDX_GRANULARITY_ITEM))
     feed_dir = f"{scratch}/feed"
@@ -35,14 +36,13 @@ def test_fx_load_stream_restart_keeps_cursor_and_loads_each_quote_once(spark, sc
         [("EUR", D(2020, 1, 3), 1.3, 0.3)],
     ]
     schema = "iso_currency string, date date, exch_rate_usd double, exch_rate_per_usd double"
-    state, output = f"{scratch}/state", f"{scratch}/out"
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed_dir}/part{i}")
         stream = fx_load.feed_stream(spark, f"{feed_dir}/*")
-        fx_load.start_fx_load_stream(spark, stream, dim, store, state, output).awaitTermination()
         # After the first run the store holds the streamed rows, but the cursor stays put.
-        store = ObservationStore(store.root, (store_base, output))
-    got = Counter(map(tuple, fx_load.read_stream_output(spark, output).collect()))
+        fx_load.start_fx_load_stream(spark, stream, dim, store, f"{scratch}/state").awaitTermination()
+        store = ObservationStore.open(spark, store.root, (store_base,))
+    got = Counter(tuple(r)[:4] for r in store.read(spark, include_sources=False).collect())
     every = spark.createDataFrame([r for rows in batches for r in rows], schema)
     want = Counter(map(tuple, pair_observations(every.filter(F.col("date") > D(2020, 1, 2)), dim, 4884).collect()))
     assert got == want and sum(got.values()) == 8
@@ -106,3 +106,15 @@ def test_a_start_stopped_before_its_cursor_was_saved_can_be_repeated(spark, scra
     store = ObservationStore(f"{scratch}/store")
     first = fx_load.stream_cursor(spark, store, f"{scratch}/state")
     assert fx_load.stream_cursor(spark, store, f"{scratch}/state") == first
+
+
+def test_latest_versions_stream_equals_the_batch_across_restarts(spark, data_root, scratch):
+    stored = Tables(spark, f"{data_root}/odd").observations()
+    parts = stored.randomSplit([0.4, 0.3, 0.3], seed=5)
+    table, state = f"{scratch}/table", f"{scratch}/state"
+    for i, part in enumerate([*parts, parts[0]]):  # the first rows are sent again at the end
+        part.write.parquet(f"{scratch}/arrived/part{i}")
+        arrived = spark.readStream.schema(INDX_INDEX_DATA).parquet(f"{scratch}/arrived/*")
+        latest_versions.start_latest_versions_stream(arrived, table, state).awaitTermination()
+    want = rows_of_spark(keep_latest(stored).select(*INDX_INDEX_DATA.names))
+    assert want and rows_of_spark(latest_versions.read_latest_versions(spark, table)) == want
