@@ -2,22 +2,30 @@
 components.
 
 1. Documents with equal sets become one node, known by the set's fingerprint.
-2. Each node enumerates fixed-size subsets of its min-hashes; nodes that share one meet in
-   that subset's inverted list. Two sets of similarity 0.75 miss each other in all lists
-   with a chance of 3 in 10^8.
-3. Every list is first scanned once, against its most central node. That links most of a
+2. Similar nodes meet in lists. Small sets enumerate their subsets of three quarters of the larger
+   set's size and more: similar ones have such a subset in common. Large sets are entered in the
+   inverted lists of their first shingles, a quarter of them and one more: in an order that all sets
+   share, similar ones have one of these in common. Shingles of many documents come last in that
+   order, so that few lists are long. What a sample of the texts says about list lengths sets the
+   size from which lists cost less than subsets.
+3. Within a list, short bit sketches tell apart sets that differ too much. They never part similar
+   ones.
+4. Every list is first scanned once, against its most central node. That links most of a
    large group at the cost of one comparison for each member, and leaves each member's
    difference from the centre, which is small for near copies.
-4. Where nodes of one centre are still in different components, those outside the largest
+5. Where nodes of one centre are still in different components, those outside the largest
    component are compared with the rest through inverted lists of the differences, in blocks
    of bounded size. Only links between components come out, never the pairs of a group.
 
-Every link is decided on the whole sets.
+Every link is decided on the whole sets, and none is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +33,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateseries.llm.links import components, merge
 from rateseries.llm.words import NOT_SPACE, bound_batches, find_words, mix, text_slices, window_hashes, window_starts
 from rateseries.session import new_run_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 
-#: Min-hashes in a subset, and subsets of each node.
-SUBSET, SUBSETS = 5, 64
+#: One text in so many is read beforehand, to see which shingles are common; this many of them, at
+#: most, are told to all tasks. Any choice gives the same groups.
+SAMPLE, COMMON = 32, 1 << 16
+
+#: Sets of up to this size may enumerate subsets.
+MOST_SMALL = 15
+
+#: Least bits of a sketch, nodes of a list up to which sketches are compared, and list entries of a task.
+SKETCH_BITS, LIST_NODES, ENTRIES = 1_024, 1_024, 1 << 16
 
 #: Nodes of one centre that a task compares with as many others at once.
 BLOCK_NODES = 1 << 14
 
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 31, (SUBSETS, SUBSET), dtype=np.uint32) * 2 + 1
-
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as hashes, and the text of each, in text order. A
@@ -60,46 +74,153 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return shingles[fresh], owner[fresh]
 
 
-def _subsets(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """SUBSETS hashes for each set, each of SUBSET of its min-hashes."""
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.zeros((len(firsts), SUBSETS), np.uint64)
-    for i, factors in enumerate(_FACTORS):
-        value = np.full(len(firsts), i + 1, np.uint64)
-        for factor in factors:
-            value = mix(value + np.minimum.reduceat(short * factor, firsts))
-        out[:, i] = value
-    return out.view(np.int64)
+def _least_overlap(size: int) -> int:
+    """Elements that a set has in common with any similar one of up to ``size`` elements, if either
+    has that many."""
+    return -(-size * PERCENT // 100)
+
+
+def _first(size):
+    """How many of its first elements a set is listed under."""
+    return size - (size * PERCENT + 99) // 100 + 1
+
+
+def _small_size(list_length: float) -> int:
+    """The largest size at which a set's subsets are no more than the nodes that it would meet in
+    inverted lists of ``list_length``."""
+    sizes = range(1, MOST_SMALL + 1)
+    subsets = {size: sum(comb(size, n) for n in range(_least_overlap(size), size + 1)) for size in sizes}
+    return max(size for size in sizes if subsets[size] <= max(1, _first(size) * list_length))
+
+
+def _subsets(shingles: np.ndarray) -> list[int]:
+    """A hash of each subset that a small set enumerates."""
+    elements = mix(shingles).tolist()
+    sizes = range(_least_overlap(len(elements)), len(elements) + 1)
+    return [hash((n, *some)) for n in sizes for some in combinations(elements, n)]
+
+
+def _common_shingles(documents: DataFrame, length: int) -> tuple[np.ndarray, float]:
+    """The most common shingles of a sample, the commonest last, and the mean length of the
+    inverted lists that its documents share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                found = shingle_sets(data, offsets, length)[0].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found)], names=["shingle"])
+
+    sample = documents.filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).select("text")
+    counts = sample.mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    common = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toPandas()
+    n = common["n"].to_numpy(np.float64)
+    return common["shingle"].to_numpy(np.int64).view(np.uint64)[::-1], SAMPLE * (n**2).sum() / n.sum() if len(n) else 1.0
 
 
 def _nodes(documents: DataFrame, length: int) -> DataFrame:
-    """Per document: ``doc_id``, ``node`` (its set's fingerprint), the set's size and its
-    subsets; all but ``doc_id`` are null if it has no words."""
+    """Per document: ``doc_id``, ``node`` (its set's fingerprint), the set's size, its sketch and the
+    ``lists`` it is entered in; all but ``doc_id`` are null if it has no words."""
+    common, list_length = _common_shingles(documents, length)
+    small = _small_size(list_length)
+    by_value = np.argsort(common)
+    common = documents.sparkSession.sparkContext.broadcast((common[by_value], by_value + 1))
+
+    def commonness(shingles: np.ndarray) -> np.ndarray:
+        values, ranks = common.value
+        at = np.minimum(np.searchsorted(values, shingles), max(0, len(values) - 1))
+        return np.where(values[at] == shingles, ranks[at], 0) if len(values) else np.zeros(len(shingles), int)
+
+    def lists(shingles: np.ndarray, owner: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        order = np.lexsort((shingles, commonness(shingles), owner))
+        of = np.repeat(np.arange(len(sizes)), sizes)
+        listed = np.arange(len(order)) - firsts[of] < _first(sizes)[of]
+        listed &= sizes[of] > small * PERCENT // 100  # smaller ones have small partners only
+        keys, of = shingles[order][listed].view(np.int64), of[listed]
+        few = np.flatnonzero(sizes <= small)
+        subsets = [_subsets(shingles[firsts[i] : firsts[i] + sizes[i]]) for i in few]
+        keys = np.concatenate([keys, np.array([x for some in subsets for x in some], np.int64)])
+        of = np.concatenate([of, np.repeat(few, [len(some) for some in subsets]).astype(of.dtype)])
+        order = np.argsort(of, kind="stable")
+        bounds = np.searchsorted(of[order], np.arange(len(sizes) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, keys[order])
+
+    def sketches(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """For each set a power of two of bits, one or more for each element: whether an odd number of
+        elements fall on it. Sets differ in at least as many elements as their sketches in bits."""
+        bits = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(sizes)).astype(np.int64))
+        ends = np.cumsum(bits)
+        of = np.repeat(np.arange(len(sizes)), sizes)
+        at = (ends - bits)[of] + (mix(shingles) & (bits[of] - 1).astype(np.uint64)).astype(np.int64)
+        odd = np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(bool), bitorder="little")
+        bounds = np.concatenate([[0], ends // 8]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(odd)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
                 shingles, owner = shingle_sets(data, offsets, length)
-                texts, firsts, counts = np.unique(owner, return_index=True, return_counts=True)
-                found = [pa.nulls(0, pa.int64()), pa.nulls(0, pa.int64()), pa.nulls(0, pa.list_(pa.int64()))]
+                texts, firsts, sizes = np.unique(owner, return_index=True, return_counts=True)
+                found = [pa.nulls(0, kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
                 if len(texts):
                     node = mix(np.add.reduceat(mix(shingles), firsts)).view(np.int64)
-                    bounds = np.arange(len(texts) + 1, dtype=np.int32) * SUBSETS
-                    subsets = pa.ListArray.from_arrays(bounds, _subsets(shingles, firsts).ravel())
-                    found = [pa.array(node), pa.array(counts), subsets]
+                    found = [
+                        pa.array(node),
+                        pa.array(sizes),
+                        sketches(shingles, sizes),
+                        lists(shingles, owner, firsts, sizes),
+                    ]
                 at = np.full(last - first, -1)
                 at[texts] = np.arange(len(texts))
                 at = pa.array(at, mask=at < 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last], *[column.take(at) for column in found]],
-                    names=["doc_id", "node", "size", "subsets"],
+                    names=["doc_id", "node", "size", "sketch", "lists"],
                 )
 
-    return documents.mapInArrow(run, "doc_id long, node long, size long, subsets array<long>")
+    return documents.mapInArrow(run, "doc_id long, node long, size long, sketch binary, lists array<long>")
+
+
+def _differences(sketches: list[bytes], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches of each pair differ, the longer one folded to the shorter."""
+    bits = np.array([len(sketch) for sketch in sketches])
+    out = np.zeros(len(one), np.int64)
+    common = np.minimum(bits[one], bits[other])
+    for width in np.unique(common):
+        pairs = np.flatnonzero(common == width)
+        used, place = np.unique(np.concatenate([one[pairs], other[pairs]]), return_inverse=True)
+        parts = [np.frombuffer(sketches[i], np.uint64).reshape(-1, width // 8) for i in used]
+        folded = np.array([np.bitwise_xor.reduce(part) for part in parts])
+        a, b = np.split(place, 2)
+        out[pairs] = np.bitwise_count(folded[a] ^ folded[b]).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def _plausible(entries: pa.Table) -> pa.Table:
+    """The entries of whole lists, parted where sketches and sizes rule out that any two nodes on
+    different sides are similar; nodes left alone go."""
+    entries = entries.sort_by("list").combine_chunks()
+    keys, sizes = entries["list"].to_numpy(), entries["size"].to_numpy()
+    sketches = entries["sketch"].to_pylist()
+    a, b = [], []
+    for step in range(1, len(keys)):
+        one = np.flatnonzero(keys[:-step] == keys[step:])
+        if not len(one):
+            break
+        other = one + step
+        together, least = sizes[one] + sizes[other], np.minimum(sizes[one], sizes[other])
+        near = 100 * least >= PERCENT * (together - least)
+        one, other, together = one[near], other[near], together[near]
+        near = _similar((together - _differences(sketches, one, other)) / 2, together)
+        a.append(one[near])
+        b.append(other[near])
+    root = merge(np.concatenate([np.zeros(0, int), *a]), np.concatenate([np.zeros(0, int), *b]), len(keys))
+    kept = np.bincount(root, minlength=len(keys))[root] > 1
+    parted = mix(keys.view(np.uint64) ^ mix(entries["node"].to_numpy()[root].view(np.uint64))).view(np.int64)
+    return pa.table({"node": entries["node"], "list": parted}).filter(pa.array(kept))
 
 
 def _sets(texts: DataFrame, length: int) -> DataFrame:
-    """``node`` and its ``shingles``, from one text of each node."""
+    """``node`` and its ``shingles``, from the texts (``node``, ``text``) that have these nodes' sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +228,10 @@ def _sets(texts: DataFrame, length: int) -> DataFrame:
                 shingles, owner = shingle_sets(data, offsets, length)
                 bounds = np.searchsorted(owner, np.arange(last - first + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], sets], names=["node", "shingles"])
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+                same = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64) == np.asarray(batch.column(0)[first:last])
+                found = pa.RecordBatch.from_arrays([batch.column(0)[first:last], sets], names=["node", "shingles"])
+                yield found.filter(pa.array(same))
 
     return texts.mapInArrow(run, "node long, shingles array<long>")
 
@@ -178,38 +302,6 @@ def _blocks(apart: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def components(links: DataFrame, folder: str) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) of every node of ``links`` (``a``, ``b``).
-
-    Each round takes the least component among neighbours and then that component's own; the
-    rounds are few since the number of steps between nodes halves. They are written below
-    ``folder``.
-    """
-    spark = links.sparkSession
-    links.union(links.select("b", "a")).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    at = links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
-    done, i = False, 0
-    while not done:
-        at.write.parquet(f"{folder}/{i}")
-        now = spark.read.parquet(f"{folder}/{i}")
-        near = (
-            links.join(now.withColumnRenamed("node", "b"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("component").alias("near"))
-        )
-        jump = now.select(F.col("node").alias("near"), F.col("component").alias("next"))
-        done = i > 0 and now.exceptAll(before).isEmpty()
-        at = (
-            now.join(near, "node")
-            .withColumn("near", F.least("near", "component"))
-            .join(jump, "near")
-            .select("node", F.least("near", "next").alias("component"))
-        )
-        before, i = now, i + 1
-    return before
-
-
 def similar_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
@@ -234,10 +326,18 @@ def similar_groups(
     nodes = kept(_nodes(documents, shingle_words), "nodes")
     distinct = nodes.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    # inverted lists that hold several nodes
-    listed = nodes.join(distinct, ["node", "doc_id"]).select("node", F.explode("subsets").alias("list"))
-    ends = listed.groupBy("list").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    lists = kept(listed.join(ends.filter("low < high").select("list"), "list"), "lists")
+    # lists that hold several nodes, and of those with the same nodes one
+    listed = nodes.join(distinct, ["node", "doc_id"]).select("node", F.explode("lists").alias("list"))
+    alike = [F.bit_xor(F.xxhash64("node")).alias("nodes"), F.min("node").alias("low"), F.max("node").alias("high")]
+    several = listed.groupBy("list").agg(F.count("*").alias("n"), *alike).filter("low < high")
+    several = several.groupBy("n", "nodes", "low", "high").agg(F.min("list").alias("list")).select("n", "list")
+    entries = kept(listed.join(several, "list"), "entries")
+
+    few = F.col("n") <= LIST_NODES
+    tasks = F.lit(math.ceil(entries.filter(few).count() / ENTRIES) or 1)
+    sketched = entries.filter(few).join(nodes.join(distinct, ["node", "doc_id"]).select("node", "size", "sketch"), "node")
+    parted = sketched.groupBy(F.pmod(F.xxhash64("list"), tasks)).applyInArrow(_plausible, "node long, list long")
+    lists = kept(parted.union(entries.filter(~few).select("node", "list")).distinct(), "lists")
 
     # the centre of a list is the node that meets most others over all lists
     met = lists.join(lists.groupBy("list").agg(F.count("*").alias("n")), "list")

@@ -4,6 +4,7 @@ from itertools import combinations
 
 from tests.llm.brute import NOT_SPACE, documents, lower, text, windows
 
+from rateseries.llm import similar
 from rateseries.llm.similar import similar_groups
 
 SCHEMA = "doc_id long, text string, component long, size string"
@@ -35,6 +36,28 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
 
 
+def test_small_sets_and_common_shingles(spark, monkeypatch):
+    """Sets around the size where subsets give way to lists, each with near copies, among many texts
+    that share half of their words; the commonest shingles of a large sample go last."""
+    monkeypatch.setattr(similar, "SAMPLE", 2)
+    monkeypatch.setattr(similar, "LIST_NODES", 20)
+    rng = random.Random(6)
+    rows, shared = [], text(rng, 30, 10_000)
+    for i in range(150):
+        words = text(rng, rng.randrange(1, 22), 10_000).split(" ")
+        for n in range(3):
+            rows.append((10 * i + n, " ".join(words[: len(words) - n])))
+        rows.append((10 * i + 5, f"{shared} {text(rng, 30, 10_000)}"))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = expected(rows)
+    assert sum(doc_id != group for doc_id, _, group in want) > 100
+    assert sorted(map(tuple, found.collect()), key=str) == want
+
+
+def test_small_sets_enumerate_subsets_while_these_are_fewer():
+    assert [similar._small_size(length) for length in (1, 3, 5, 30)] == [3, 5, 7, 11]
+
+
 def test_chains_of_similar_documents_in_small_blocks(spark):
     """Neighbours in a chain are similar, its ends are not; blocks smaller than a chain find every link."""
     rng = random.Random(4)
@@ -46,5 +69,13 @@ def test_chains_of_similar_documents_in_small_blocks(spark):
     assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
 
 
+def test_rows_that_repeat_an_id_are_judged_each_on_their_own(spark):
+    rng = random.Random(9)
+    texts = [text(rng, 40, 10_000) for _ in range(30)]
+    rows = [(i // 4, texts[i % 30]) for i in range(120)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
