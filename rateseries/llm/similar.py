@@ -48,7 +48,7 @@ SAMPLE, COMMON = 32, 1 << 16
 MOST_SMALL = 15
 
 #: Least bits of a sketch, nodes of a list up to which sketches are compared, and list entries of a task.
-SKETCH_BITS, LIST_NODES, ENTRIES = 1_024, 1_024, 1 << 16
+SKETCH_BITS, LIST_NODES, ENTRIES = 1_024, 256, 1 << 15
 
 #: Nodes of one centre that a task compares with as many others at once.
 BLOCK_NODES = 1 << 14
@@ -180,18 +180,17 @@ def _nodes(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, node long, size long, sketch binary, lists array<long>")
 
 
-def _differences(sketches: list[bytes], one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """In how many bits the sketches of each pair differ, the longer one folded to the shorter."""
-    bits = np.array([len(sketch) for sketch in sketches])
-    out = np.zeros(len(one), np.int64)
-    common = np.minimum(bits[one], bits[other])
-    for width in np.unique(common):
-        pairs = np.flatnonzero(common == width)
-        used, place = np.unique(np.concatenate([one[pairs], other[pairs]]), return_inverse=True)
-        parts = [np.frombuffer(sketches[i], np.uint64).reshape(-1, width // 8) for i in used]
-        folded = np.array([np.bitwise_xor.reduce(part) for part in parts])
-        a, b = np.split(place, 2)
-        out[pairs] = np.bitwise_count(folded[a] ^ folded[b]).sum(axis=1, dtype=np.int64)
+def _folded(sketches: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length of sketches: where those of this length or longer are in the second array, which
+    has them folded to it."""
+    lengths = np.array([len(sketch) for sketch in sketches], np.int64)
+    out = {}
+    for length in np.unique(lengths):
+        longer = np.flatnonzero(lengths >= length)
+        parts = (np.frombuffer(sketches[i], np.uint64).reshape(-1, length // 8) for i in longer)
+        place = np.zeros(len(sketches), np.int64)
+        place[longer] = np.arange(len(longer))
+        out[int(length)] = place, np.array([np.bitwise_xor.reduce(part) for part in parts])
     return out
 
 
@@ -200,7 +199,8 @@ def _plausible(entries: pa.Table) -> pa.Table:
     different sides are similar; nodes left alone go."""
     entries = entries.sort_by("list").combine_chunks()
     keys, sizes = entries["list"].to_numpy(), entries["size"].to_numpy()
-    sketches = entries["sketch"].to_pylist()
+    folded = _folded(entries["sketch"].to_pylist())
+    lengths = pc.binary_length(entries["sketch"]).to_numpy()
     a, b = [], []
     for step in range(1, len(keys)):
         one = np.flatnonzero(keys[:-step] == keys[step:])
@@ -210,9 +210,15 @@ def _plausible(entries: pa.Table) -> pa.Table:
         together, least = sizes[one] + sizes[other], np.minimum(sizes[one], sizes[other])
         near = 100 * least >= PERCENT * (together - least)
         one, other, together = one[near], other[near], together[near]
-        near = _similar((together - _differences(sketches, one, other)) / 2, together)
-        a.append(one[near])
-        b.append(other[near])
+        shorter = np.minimum(lengths[one], lengths[other])
+        for length in np.unique(shorter):
+            place, sketch = folded[int(length)]
+            pairs = np.flatnonzero(shorter == length)
+            x, y = one[pairs], other[pairs]
+            differences = np.bitwise_count(sketch[place[x]] ^ sketch[place[y]]).sum(axis=1, dtype=np.int64)
+            near = _similar((together[pairs] - differences) / 2, together[pairs])
+            a.append(x[near])
+            b.append(y[near])
     root = merge(np.concatenate([np.zeros(0, int), *a]), np.concatenate([np.zeros(0, int), *b]), len(keys))
     kept = np.bincount(root, minlength=len(keys))[root] > 1
     parted = mix(keys.view(np.uint64) ^ mix(entries["node"].to_numpy()[root].view(np.uint64))).view(np.int64)
