@@ -8,6 +8,7 @@ those of the host's suffix, and these toward those of all texts.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -89,8 +90,8 @@ def text_evidence(model: np.ndarray, texts: pa.Array) -> np.ndarray:
 
 def declared_evidence(languages: Sequence[str], declared: pa.Array) -> np.ndarray:
     """The same of declared languages, such as ``de`` or ``de-AT``; unknown ones say nothing."""
-    said = np.array([(name or "")[:2].lower() for name in declared.to_pylist()], "U2")
-    same = said[:, None] == np.array(languages)
+    said = np.array([re.split("[-_]", (name or "").strip().lower())[0] for name in declared.to_pylist()], object)
+    same = said[:, None] == np.array(languages, object)
     wrong = math.log((1 - DECLARED_RIGHT) / (len(languages) - 1))
     evidence = np.where(same, math.log(DECLARED_RIGHT), wrong) * same.any(axis=1, keepdims=True)
     return np.column_stack([evidence, np.zeros(len(said))])

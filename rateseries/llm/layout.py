@@ -8,10 +8,12 @@ markers and indents, and the cells of a table are lined up in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable
 from html import unescape
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
+from textwrap import wrap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,10 +49,13 @@ ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (ROW_GROUPS | {"tr", "caption"}, {"table"})),
 }
 
-#: Columns are lined up to this width; longer cells push the rest of their row to the right.
-COLUMN_WIDTH = 40
-#: Tables within so many others are shown as plain blocks, and lists indented no further.
-MOST_NESTED = 8
+#: Prose in a column wraps at this width, unless it is the last column.
+COLUMN_WIDTH = 100
+#: How deep browsers nest elements. Tables beyond it are shown as plain blocks, and lists indented no
+#: further.
+MOST_NESTED = 512
+#: The most columns and rows that a cell may span in HTML.
+MOST_COLUMNS, MOST_ROWS = 1_000, 65_534
 
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -113,22 +118,68 @@ class Lines:
         self.gap = True
 
 
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int  # that it spans
+    rows: int
+
+
 class Table:
     def __init__(self) -> None:
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[Cell]] = []
+
+    def _placed(self) -> list[list[tuple[int, Cell]]]:
+        """The cells of each row with the columns that they start in: the next ones that no cell from
+        above reaches down into."""
+        placed, taken = [], {}
+        for row in self.rows:
+            at, here = 0, []
+            for cell in row:
+                while at in taken:
+                    at += 1
+                here.append((at, cell))
+                if cell.rows > 1:
+                    taken |= dict.fromkeys(range(at, at + cell.columns), cell.rows)
+                at += cell.columns
+            taken = {column: rows - 1 for column, rows in taken.items() if rows > 1}
+            placed.append(here)
+        return placed
 
     def lines(self) -> list[str]:
         """Rows with the text of each cell starting where its column does."""
-        widths: list[int] = []
-        for row in self.rows:
-            widths += [0] * (len(row) - len(widths))
-            for i, cell in enumerate(row):
-                widths[i] = min(COLUMN_WIDTH, max([widths[i], *map(len, cell)]))
-        return [
-            "  ".join(text.ljust(width) for text, width in zip(line, widths)).rstrip(" ")
-            for row in self.rows
-            for line in zip_longest(*row, fillvalue="")
-        ]
+        placed = self._placed()
+        columns = sorted({at for row in placed for at, _ in row})
+        rows = [[(bisect_left(columns, at), bisect_left(columns, at + cell.columns), cell.lines) for at, cell in row] for row in placed]
+        last = len(columns)
+        rows = [[(i, j, lines if j == last else _wrapped(lines)) for i, j, lines in row] for row in rows]
+        widths = [0] * last
+        for span, i, j, width in sorted((j - i, i, j, max(map(len, lines), default=0)) for row in rows for i, j, lines in row):
+            if j < last:  # what is missing goes to the last column spanned
+                widths[j - 1] += max(0, min(width, 2 * COLUMN_WIDTH) - sum(widths[i:j]) - 2 * (span - 1))
+        starts = [0, *accumulate(width + 2 for width in widths)]
+        out = []
+        for row in rows:
+            for texts in zip_longest(*(lines for *_, lines in row), fillvalue=""):
+                line = ""
+                for (i, *_), text in zip(row, texts):
+                    if text:
+                        line = (line + "  " if len(line) > starts[i] - 2 and line else line.ljust(starts[i])) + text
+                out.append(line.rstrip(" "))
+        return out
+
+
+def _wrapped(lines: list[str]) -> list[str]:
+    """``lines`` with long ones broken between words, but for those that are laid out by spaces."""
+    return [
+        part
+        for line in lines
+        for part in (wrap(line, COLUMN_WIDTH, break_long_words=False, break_on_hyphens=False) if len(line) > COLUMN_WIDTH and "  " not in line else [line])
+    ]
+
+
+def _span(value: str | None, most: int) -> int:
+    digits = re.match(r"\s*(\d{1,9})", value or "")
+    return min(most, int(digits[1]) or (most if most == MOST_ROWS else 1)) if digits else 1
 
 
 class Element(NamedTuple):
@@ -190,7 +241,7 @@ class Page:
             if not gone:
                 self._void(tag, named if visible else {})
             return
-        leave = None if gone else self._enter(tag)
+        leave = None if gone else self._enter(tag, named)
         self.open.append(Element(tag, gone, visible, up.as_is or tag in ("pre", "textarea"), leave))
         self.count[tag] += 1
 
@@ -229,7 +280,7 @@ class Page:
         elif tag == "input" and attrs.get("type", "").lower() in SHOWN_INPUTS:
             flow.write(f" {attrs.get('value', '')} ")
 
-    def _enter(self, tag: str) -> Callable[[], None] | None:
+    def _enter(self, tag: str, attrs: dict[str, str]) -> Callable[[], None] | None:
         """Start the layout of an element; what is returned ends it."""
         flow = self.flows[-1]
         if tag == "table" and len(self.tables) < MOST_NESTED:
@@ -240,7 +291,8 @@ class Page:
                 self.tables[-1].rows.append([])
             if tag in CELLS:
                 self.flows.append(Lines())
-                return self._leave_cell
+                spans = _span(attrs.get("colspan"), MOST_COLUMNS), _span(attrs.get("rowspan"), MOST_ROWS)
+                return lambda: self._leave_cell(*spans)
             if tag in ROW_GROUPS or tag == "tr":
                 return None
         if tag == "li":
@@ -272,10 +324,10 @@ class Page:
 
         return leave
 
-    def _leave_cell(self) -> None:
+    def _leave_cell(self, columns: int, rows: int) -> None:
         cell = self.flows.pop()
         cell.end()
-        self.tables[-1].rows[-1].append(cell.lines)
+        self.tables[-1].rows[-1].append(Cell(cell.lines, columns, rows))
 
     def _leave_table(self) -> None:
         flow = self.flows[-1]

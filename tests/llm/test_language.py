@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rateseries.llm import language
@@ -28,6 +29,12 @@ def test_evidence_beyond_the_text(spark, data_root):
     assert got[51] == "de" and got[53] is None and got[54] is None and got[55] is None
 
 
+def test_declared_languages_are_read_whole():
+    said = pa.array(["de-AT", "DE_de", "est", "frr", "", None])
+    evidence = language.declared_evidence(language.LANGUAGES, said)
+    assert evidence[:2, 0].min() > evidence[:2, 1:4].max() and not evidence[2:].any()
+
+
 def test_no_texts(spark, data_root):
     model = language.fit(spark.createDataFrame([], "text string, lang string"))
     rows = spark.createDataFrame([], "text string, said string")
