@@ -48,7 +48,7 @@ SAMPLE, COMMON = 32, 1 << 16
 MOST_SMALL = 15
 
 #: Least bits of a sketch, nodes of a list up to which sketches are compared, and list entries of a task.
-SKETCH_BITS, LIST_NODES, ENTRIES = 1_024, 256, 1 << 15
+SKETCH_BITS, LIST_NODES, ENTRIES = 1_024, 256, 1 << 13
 
 #: Nodes of one centre that a task compares with as many others at once.
 BLOCK_NODES = 1 << 14
