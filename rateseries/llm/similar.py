@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from rateseries.llm.links import components, merge
 from rateseries.llm.words import NOT_SPACE, bound_batches, find_words, mix, text_slices, window_hashes, window_starts
+from rateseries.operators.joins import broadcast_if_small
 from rateseries.session import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -50,6 +51,9 @@ MOST_SMALL = 15
 #: Least bits of a sketch, nodes of a list up to which sketches are compared, and list entries of a task.
 SKETCH_BITS, LIST_NODES, ENTRIES = 1_024, 256, 1 << 13
 
+#: Documents whose ids are told to all tasks at most, at 16 bytes each.
+MOST_TOLD = 1 << 20
+
 #: Nodes of one centre that a task compares with as many others at once.
 BLOCK_NODES = 1 << 14
 
@@ -351,7 +355,8 @@ def similar_groups(
     centres = lists.join(weight, "node").groupBy("list").agg(F.max_by("node", F.struct("weight", "node")).alias("centre"))
     scanned = lists.join(centres, "list").select("node", "centre").distinct()
 
-    wanted = lists.select("node").distinct().join(distinct, "node")
+    # mostly few documents: telling all tasks which saves shuffling every text
+    wanted = broadcast_if_small(kept(lists.select("node").distinct().join(distinct, "node"), "wanted"), MOST_TOLD)
     sets = kept(_sets(documents.join(wanted, "doc_id").select("node", "text"), shingle_words), "sets")
     lacks, beyond = F.array_except("of_centre", "shingles"), F.array_except("shingles", "of_centre")
     compared = kept(
