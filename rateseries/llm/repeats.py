@@ -5,6 +5,10 @@ the least (by hash) of its parts of one length stands for it, and only where tha
 occurs in several documents does the window go on to parts of twice the length, until the
 parts are the windows themselves or none is left. So the first shuffle carries a few parts
 per hundred words, the later ones little but true repeats.
+
+A passage that very many documents have would bring all of them to one task. A sample shows
+which passages these are and an early document that has each; all documents after that one
+are known to repeat it, so only those up to it have to meet.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from rateseries.llm.words import NOT_SPACE, Words, bound_batches, find_words, mi
 
 WINDOW_WORDS = 13
 
+#: Documents read beforehand, about, and the parts told to all tasks at most, at 16 bytes each. Any
+#: choice gives the same result.
+SAMPLE_ROWS, MOST_COMMON = 2_000, 1 << 17
+
 
 def part_lengths(length: int) -> list[int]:
     """The lengths tried: each twice the one before, the last cut to ``length``."""
@@ -66,10 +74,13 @@ def _known(texts: np.ndarray, parts: np.ndarray, hits: pa.Array) -> np.ndarray:
     return out
 
 
-def _repeats(documents: DataFrame, length: int, part: int, hits: DataFrame | None, before: int) -> DataFrame:
-    """One row per document and part of ``part`` words that stands for one of its windows
-    still in question, if another document has it: ``doc_id``, ``part``, and the smallest
-    ``doc_id`` that has it as ``first``."""
+def _rows(
+    documents: DataFrame, length: int, part: int, before: int, common: tuple[np.ndarray, np.ndarray] | None = None
+) -> DataFrame:
+    """One row per document and part of ``part`` words that stands for one of its windows still in
+    question: ``doc_id``, ``part``, and ``alone``, which is the ``doc_id`` again if the ``common``
+    parts tell that the document repeats this one, and else null."""
+    shared = documents.sparkSession.sparkContext.broadcast(common) if common else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,18 +100,34 @@ def _repeats(documents: DataFrame, length: int, part: int, hits: DataFrame | Non
                 texts, parts = texts[order], parts[order]
                 fresh = np.ones(len(parts), bool)
                 fresh[1:] = (parts[1:] != parts[:-1]) | (texts[1:] != texts[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first:last][texts[fresh]]), pa.array(parts[fresh])], names=["doc_id", "part"]
-                )
+                parts, of = parts[fresh], ids[first:last][texts[fresh]]
+                meets = np.ones(len(parts), bool)
+                if shared and len(shared.value[0]):
+                    values, least = shared.value
+                    at = np.minimum(np.searchsorted(values, parts), len(values) - 1)
+                    # several documents have a common part; the windows themselves also need the first of them
+                    meets = (values[at] != parts) | ((of <= least[at]) if part == length else False)
+                columns = [pa.array(of), pa.array(parts), pa.array(of, mask=meets)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "alone"])
+
+    return documents.mapInArrow(run, "doc_id long, part long, alone long")
+
+
+def _common_parts(sample: DataFrame, length: int, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that most documents of a sample have, sorted, and the smallest ``doc_id`` of each there."""
+    found = _rows(sample, length, part, 0).groupBy("part")
+    found = found.agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    common = found.filter("least < last").orderBy(F.desc("n"), "part").limit(MOST_COMMON).toPandas().sort_values("part")
+    return common["part"].to_numpy(np.int64), common["least"].to_numpy(np.int64)
+
 
-    if hits is not None:  # a left join, so that Spark shuffles the texts once for all of them
-        documents = documents.join(hits, "doc_id", "left")
-    same = Window.partitionBy("part")
-    return (
-        documents.mapInArrow(run, "doc_id long, part long")
-        .withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
-        .filter("first < last")
-    )
+def _repeats(rows: DataFrame, whole: bool) -> DataFrame:
+    """Those of ``rows`` whose part another document has; of ``whole`` windows, one with a smaller id."""
+    same = Window.partitionBy("part", "alone")
+    met = rows.withColumn("first", F.min("doc_id").over(same))
+    if whole:
+        return met.filter("alone is not null or first < doc_id")
+    return met.withColumn("last", F.max("doc_id").over(same)).filter("alone is not null or first < last")
 
 
 KEPT = "struct<text: string, n_words: long, n_removed: long>"
@@ -144,11 +171,12 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_WORDS) -> DataFram
     """
     bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
+    sample = texts.sample(min(1.0, SAMPLE_ROWS / max(1, texts.count())), seed=1)
     hits, before = None, 0
     for part in part_lengths(length):
-        rows = _repeats(texts, length, part, hits, before)
-        if part == length:
-            rows = rows.filter("doc_id > first")
+        # a left join, so that Spark shuffles the texts once for all of them
+        asked = texts if hits is None else texts.join(hits, "doc_id", "left")
+        rows = _repeats(_rows(asked, length, part, before, _common_parts(sample, length, part)), part == length)
         hits = rows.groupBy("doc_id").agg(F.collect_list("part").alias("__hits"))
         before = part
     joined = documents.withColumn("doc_id", F.col("doc_id").cast("long")).join(hits, "doc_id", "left")

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 from tests.llm.brute import NOT_SPACE, documents, windows
 
+from rateseries.llm import repeats
 from rateseries.llm.repeats import remove_repeats
 
 SCHEMA = "doc_id long, text string, part long, n_words string"
@@ -32,6 +34,26 @@ def test_removes_what_earlier_documents_have(spark, length):
     assert sorted(got, key=str) == expected(rows, length)
 
 
+@pytest.mark.parametrize("sample_rows, most_common", [(40, 1 << 17), (2_000, 50), (0, 50)])
+def test_any_choice_of_common_passages_gives_the_same(spark, monkeypatch, sample_rows, most_common):
+    monkeypatch.setattr(repeats, "SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(repeats, "MOST_COMMON", most_common)
+    rows = documents()
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = [(r.doc_id, NOT_SPACE.findall(r.text or ""), r.n_words, r.n_removed) for r in found.collect()]
+    assert sorted(got, key=str) == expected(rows, 13)
+
+
+def test_a_passage_of_every_document_does_not_meet_in_one_task(spark):
+    passage = " ".join(f"p{i}" for i in range(13))
+    docs = spark.createDataFrame([(i, f"{passage} own{i}") for i in range(3_000)], "doc_id long, text string")
+    common = repeats._common_parts(docs.sample(0.1, seed=3), 13, 13)
+    rows = repeats._rows(docs, 13, 13, 0, common).groupBy("part").agg(F.count("*").alias("n"), F.count("alone").alias("alone"))
+    n, alone = rows.filter("n > 1").select("n", "alone").first()
+    assert n == 3_000 and alone > 2_800
+    assert remove_repeats(docs).filter("n_removed > 0").count() == 2_999
+
+
 def test_untouched_texts_stay_as_they_are(spark):
     rows = [(1, "  a\tb \n"), (2, None), (3, "")]
     found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
