@@ -102,6 +102,11 @@ def posterior(evidence: np.ndarray) -> np.ndarray:
     return chances / chances.sum(axis=1, keepdims=True)
 
 
+def smoothed(texts_of: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """How the languages of groups are spread, by the texts counted in each and the spread ``above`` them."""
+    return (texts_of + SMOOTHING * above) / (texts_of.sum(axis=1, keepdims=True) + SMOOTHING)
+
+
 def identify(
     texts: DataFrame,
     model: np.ndarray,
@@ -115,20 +120,28 @@ def identify(
 
     ``declared``, ``host`` and ``suffix`` are strings over the columns of ``texts``; null says
     nothing. ``language`` is null, and the text so rejected, if it has no text to judge or
-    looks most like none of the ``languages``. Equal probabilities go to the earlier one.
+    looks most like none of the ``languages``. Equal probabilities go to the earlier one. A text
+    doesn't count toward the priors of its own host and suffix; rows that repeat count each.
     """
     spark, n = texts.sparkSession, len(languages)
     bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
+    def alone(evidence: np.ndarray) -> np.ndarray:
+        return posterior(evidence + np.log([1 / n] * n + [UNKNOWN]))[:, :n]
+
     def shares(text: pa.Array, said: pa.Array) -> pa.Array:
         evidence = text_evidence(shared.value, text) + declared_evidence(languages, said)
-        return pa.array([None if math.isnan(row[0]) else row for row in posterior(evidence[:, :n]).tolist()], pa.list_(pa.float64()))
+        return pa.array([None if math.isnan(row[0]) else row for row in alone(evidence).tolist()], pa.list_(pa.float64()))
 
-    def decide(text: pa.Array, said: pa.Array, prior: pa.Array) -> pa.Array:
+    def decide(text: pa.Array, said: pa.Array, of_host: pa.Array, of_suffix: pa.Array) -> pa.Array:
         evidence = text_evidence(shared.value, text) + declared_evidence(languages, said)
         known = ~np.isnan(evidence[:, 0])
-        priors = np.array([p or [1.0] * n for p in prior.to_pylist()]).reshape(-1, n)
+        own = np.where(known[:, None], alone(evidence), 0)
+        priors = np.array(overall)
+        for texts_of in (of_suffix, of_host):
+            others = np.array([x or [0.0] * n for x in texts_of.to_pylist()]).reshape(-1, n) - own  # none if not said
+            priors = smoothed(np.maximum(others, 0), priors)
         chances = posterior(evidence + np.log(np.column_stack([priors, np.full(len(priors), UNKNOWN)])))
         best = np.where(known, np.nan_to_num(chances).argmax(axis=1), n)
         rows = [{"language": languages[i], "confidence": row[i]} if i < n else None for i, row in zip(best, chances.tolist())]
@@ -156,18 +169,15 @@ def identify(
     total = hosts.agg(*[F.coalesce(F.sum(name), F.lit(0.0)) for name in names]).first()
     overall = [(x + 1) / (sum(total) + n) for x in total]
 
-    def smoothed(above: list) -> list[Column]:
-        texts_of = sum(map(F.col, names[1:]), F.col(names[0]))
-        return [(F.col(name) + SMOOTHING * share) / (texts_of + SMOOTHING) for name, share in zip(names, above)]
-
+    counts = F.array(*names)
     suffixes = hosts.groupBy("__suffix").agg(*[F.sum(name).alias(name) for name in names])
-    suffixes = suffixes.select("__suffix", F.array(*smoothed(overall)).alias("__above"))
-    priors = hosts.join(suffixes, "__suffix").select(
-        "__host", "__suffix", F.array(*smoothed([F.col("__above")[i] for i in range(n)])).alias("__prior")
+    said = lambda name: F.when(F.col(name) != "", counts)
+    groups = hosts.select("__host", "__suffix", said("__host").alias("__of_host")).join(
+        suffixes.select("__suffix", said("__suffix").alias("__of_suffix")), "__suffix"
     )
-    found = F.arrow_udf(decide, "struct<language: string, confidence: double>")("text", "__said", "__prior")
+    found = F.arrow_udf(decide, "struct<language: string, confidence: double>")("text", "__said", "__of_host", "__of_suffix")
     return (
-        rows.join(priors, ["__host", "__suffix"], "left")
+        rows.join(groups, ["__host", "__suffix"], "left")
         .withColumn("__found", found)
         .select(*[c for c in texts.columns if c not in ("language", "confidence")], "__found.*")
     )

@@ -13,6 +13,28 @@ def test_accuracy_on_held_out_texts(spark, data_root):
     assert n > 300 and right > 0.97
 
 
+def test_declared_languages_help(spark, data_root):
+    """Of short texts, more are told right with what they declare, four in five of it true."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("length(text) > 40")
+    model = language.fit(docs.filter("doc_id % 2 = 0"))
+    short = docs.filter("doc_id % 2 = 1").withColumn("text", F.substring("text", 1, 4))
+    said, nothing = F.when(F.col("doc_id") % 5 == 1, "en").otherwise(F.col("lang")), F.lit(None)
+    right = F.avg(F.expr("int(language <=> lang)"))
+    without, declared = (language.identify(short, model, x, nothing, nothing).select(right).first()[0] for x in (nothing, said))
+    assert declared > without > 0.25
+
+
+def test_a_text_does_not_count_toward_its_own_prior(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    model = language.fit(docs)
+    french = docs.filter("lang = 'fr' and length(text) > 200").select("text").first().text
+    rows = [(1, french[:9], "only.here", "here"), (2, french[:9], None, None), *[(3, french, "a.fr", "fr")] * 2]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, host string, suffix string")
+    found = language.identify(rows, model, F.lit(None), F.col("host"), F.col("suffix")).collect()
+    by_id = {r.doc_id: r.confidence for r in found}
+    assert len(found) == 4 and abs(by_id[1] - by_id[2]) < 1e-9
+
+
 def test_evidence_beyond_the_text(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     model = language.fit(docs)
