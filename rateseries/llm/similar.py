@@ -30,7 +30,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateseries.llm.links import components, merge
@@ -122,8 +122,8 @@ def _common_shingles(documents: DataFrame, length: int) -> tuple[np.ndarray, flo
 
 
 def _nodes(documents: DataFrame, length: int) -> DataFrame:
-    """Per document: ``doc_id``, ``node`` (its set's fingerprint), the set's size, its sketch and the
-    ``lists`` it is entered in; all but ``doc_id`` are null if it has no words."""
+    """Per document: ``doc_id``, its text's hash as ``copy``, ``node`` (its set's fingerprint), the set's
+    size, its sketch and the ``lists`` it is entered in; the last four are null if it has no words."""
     common, list_length = _common_shingles(documents, length)
     small = _small_size(list_length)
     by_value = np.argsort(common)
@@ -177,11 +177,12 @@ def _nodes(documents: DataFrame, length: int) -> DataFrame:
                 at[texts] = np.arange(len(texts))
                 at = pa.array(at, mask=at < 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], *[column.take(at) for column in found]],
-                    names=["doc_id", "node", "size", "sketch", "lists"],
+                    [batch.column(0)[first:last], batch.column(2)[first:last], *[column.take(at) for column in found]],
+                    names=["doc_id", "copy", "node", "size", "sketch", "lists"],
                 )
 
-    return documents.mapInArrow(run, "doc_id long, node long, size long, sketch binary, lists array<long>")
+    schema = "doc_id long, copy long, node long, size long, sketch binary, lists array<long>"
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(run, schema)
 
 
 def _folded(sketches: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -324,6 +325,46 @@ def similar_groups(
     nothing. Rows that repeat a ``doc_id`` are judged each on their own; other columns are
     ignored. Intermediate tables go to the checkpoint folder.
     """
+    whole = _components(documents, shingle_words, block_nodes)
+    least = whole.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return whole.join(least, "component", "left").select(
+        "doc_id",
+        F.coalesce("size", F.lit(0)).alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+    )
+
+
+def keep_one_of_similar(documents: DataFrame) -> DataFrame:
+    """``documents`` (``doc_id``, ``text`` and any other columns) with one row of each group of similar
+    ones: that with the smallest ``doc_id``, rows without one last.
+
+    Rows are judged as by ``similar_groups``, so texts that share a ``doc_id`` by mistake all stay if
+    they differ. Of rows that repeat both ``doc_id`` and text, one stays.
+    """
+    spark, names = documents.sparkSession, ["__without_id", "__id", "__copy"]
+
+    def row_key(copy: Column) -> list[Column]:
+        parts = F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), copy
+        return [part.alias(name) for part, name in zip(parts, names)]
+
+    rows = _components(documents, SHINGLE_WORDS, BLOCK_NODES)
+    rows = rows.select("component", F.struct(*row_key(F.col("copy"))).alias("row"))
+    first = rows.filter("component is not null").groupBy("component").agg(F.min("row").alias("first"))
+    rows = rows.groupBy("row", "component").agg(F.count("*").alias("n")).join(first, "component", "left")
+    goes = F.coalesce(F.col("row") != F.col("first"), F.lit(False)).alias("goes")
+    folder = new_run_dir(spark, "keep_one_of_similar")
+    rows.select("row.*", "n", goes).filter("goes or n > 1").drop("n").write.parquet(folder)
+
+    # mostly few rows: telling all tasks saves shuffling every text
+    found, keyed = spark.read.parquet(folder), documents.select("*", *row_key(F.xxhash64("text")))
+    once = keyed.join(broadcast_if_small(found.drop("goes")), names, "left_anti")
+    repeated = keyed.join(broadcast_if_small(found.filter("not goes").drop("goes")), names, "left_semi")
+    return once.unionByName(repeated.dropDuplicates(names)).select(documents.columns)
+
+
+def _components(documents: DataFrame, shingle_words: int, block_nodes: int) -> DataFrame:
+    """Per row of ``documents``: ``doc_id``, ``copy`` (its text's hash), ``size`` (of its set) and
+    ``component``, which rows share that links lead to. The last two are null if it has no words."""
     spark = documents.sparkSession
     bound_batches(spark)
     folder = new_run_dir(spark, "similar_groups")
@@ -388,16 +429,10 @@ def similar_groups(
         F.col("node").alias("component"), F.col("component").alias("whole")
     )
 
-    whole = (
-        nodes.select("doc_id", "node", "size")
+    return (
+        nodes.select("doc_id", "copy", "node", "size")
         .join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .join(joined, "component", "left")
-        .withColumn("component", F.coalesce("whole", "component"))
-    )
-    least = whole.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return whole.join(least, "component", "left").select(
-        "doc_id",
-        F.coalesce("size", F.lit(0)).alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        .select("doc_id", "copy", "size", F.coalesce("whole", "component").alias("component"))
     )

@@ -5,7 +5,7 @@ from itertools import combinations
 from tests.llm.brute import NOT_SPACE, documents, lower, text, windows
 
 from rateseries.llm import similar
-from rateseries.llm.similar import similar_groups
+from rateseries.llm.similar import keep_one_of_similar, similar_groups
 
 SCHEMA = "doc_id long, text string, component long, size string"
 
@@ -79,3 +79,14 @@ def test_rows_that_repeat_an_id_are_judged_each_on_their_own(spark):
 
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(5)
+    group, alone, other = (text(rng, 60, 10_000) for _ in range(3))
+    rows = [(1, group), (2, group + " x"), (3, group), (None, group), (2, alone), (3, other), (3, other), (4, other)]
+    rows += [(5, None), (5, None), (5, ""), (6, ""), (7, "one"), (8, "ONE"), (None, None), (None, "two")]
+    found = keep_one_of_similar(spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, id int"))
+    assert found.columns == ["doc_id", "text", "id"]
+    want = [(1, group), (2, alone), (3, other), (5, None), (5, ""), (6, ""), (7, "one"), (None, None), (None, "two")]
+    assert sorted([(r.doc_id, r.text) for r in found.collect()], key=str) == sorted(want, key=str)
