@@ -234,19 +234,17 @@ def hit_words(hits: Column) -> Column:
     return F.aggregate(hits["spans"], F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """``texts`` without the byte ranges ``from`` to ``to`` of ``spans``."""
-    out = []
-    for text, ranges in zip(texts, spans):
-        if len(ranges.as_py() or ()) == 0:
-            out.append(text.as_py())
-            continue
-        data, at, kept = text.as_py().encode(), 0, []
-        for span in ranges.as_py():
-            kept.append(data[at : span["from"]])
-            at = span["to"]
-        out.append(b"".join([*kept, data[at:]]).decode())
-    return pa.array(out, pa.string())
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` without the byte ranges ``from`` to ``to`` of ``spans``, which begin and end with words."""
+    starts = F.concat(F.array(F.lit(0).cast("long")), spans["to"])
+    ends = F.concat(spans["from"], F.array(F.octet_length(text).cast("long")))
+
+    def kept(data: Column) -> Column:
+        piece = lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string")
+        return F.array_join(F.zip_with(starts, ends, piece), "")
+
+    # an array of one, so that the text becomes bytes once and not for each span
+    return F.when(F.size(spans) > 0, F.transform(F.array(text.cast("binary")), kept)[0]).otherwise(text)
 
 
 def remove_contamination(
@@ -258,4 +256,4 @@ def remove_contamination(
     hits = "__hits"
     found = documents.withColumn(hits, contamination(F.col("text"), items, window))
     kept = found.filter(hit_words(F.col(hits)) <= most_coverage * F.col(hits)["n_words"])
-    return kept.withColumn("text", F.arrow_udf(_cut, "string")("text", F.col(hits)["spans"])).drop(hits)
+    return kept.withColumn("text", _without(F.col("text"), F.col(hits)["spans"])).drop(hits)
