@@ -1,7 +1,7 @@
 """Web pages as WARC archives: written in order by many tasks, and read back.
 
 Rows are sorted by range of page id, so each task writes a run of pages to files of its own and
-starts a new file at a given compressed size. The same pages give the same bytes. Tasks write
+starts a new file at a given compressed size. Pages partitioned alike give the same bytes. Tasks write
 under temporary names; a manifest that Spark commits says which of these count, a second pass
 gives them their final names, and the final manifest appears last. Readers open only files
 that it names, so those of lost or repeated tasks do no harm.
