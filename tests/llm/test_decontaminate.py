@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.brute import ALPHANUMERIC, documents, lower, text, windows
+from tests.test_plans import plan_of
 
 from rateseries.llm import decontaminate
 
@@ -60,6 +61,14 @@ def test_removes_spans_and_mostly_copied_documents(spark):
     assert found.filter("doc_id is null").collect() == []
 
 
+def test_texts_are_searched_once(spark):
+    rows = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "c d")], "item_id string, text string")
+    once = rows.select(decontaminate.contamination(F.col("text"), items))
+    searched = decontaminate.remove_contamination(rows, items)
+    assert plan_of(searched).count("ArrowEvalPython (") == plan_of(once).count("ArrowEvalPython (") > 0
+
+
 def test_no_items(spark):
     items = spark.createDataFrame([], "item_id string, text string")
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.brute import NOT_SPACE, documents, windows
+from tests.test_plans import plan_of
 
 from rateseries.llm import repeats
 from rateseries.llm.repeats import remove_repeats
@@ -60,5 +61,11 @@ def test_untouched_texts_stay_as_they_are(spark):
     assert sorted((r.doc_id, r.text) for r in found.collect()) == rows
 
 
+def test_a_filter_on_the_counts_does_not_cut_texts_twice(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b")], "doc_id long, text string")
+    kept = remove_repeats(docs).filter("n_removed < n_words")
+    assert plan_of(kept).count("ArrowEvalPython (") == plan_of(remove_repeats(docs)).count("ArrowEvalPython (") > 0
+
+
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
